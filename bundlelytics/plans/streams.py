@@ -37,11 +37,12 @@ def stream_experiment_exposures(spark: SparkSession, root: str,
 
 def stream_daily_request_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bundle requests and requesting visitors per client and day, from the log as a
-    stream; days are emitted once final, the rest when the stream ends."""
+    stream, as the running table holds them once the whole log is consumed."""
     base = scratch_path(spark, "daily-requests")
-    run_to_end(J.start_daily_request_counts(stream_source(spark, root, "storefront_events"),
-                                            f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    table = VersionedTable(spark, f"{base}/table", J.DAILY_COUNTS_SCHEMA)
+    run_to_end(J.start_running_daily_request_counts(
+        stream_source(spark, root, "storefront_events"), table, f"{base}/checkpoint"))
+    return table.read()
 
 
 def stream_order_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -116,12 +116,35 @@ def daily_request_counts_stream(events: DataFrame, lateness: str = LATENESS) ->
 def start_daily_request_counts(events: DataFrame, out: str, checkpoint: str,
                                lateness: str = LATENESS,
                                available_now: bool = True) -> StreamingQuery:
-    """Append each final day's counts to the Parquet table ``out``."""
+    """Append each day's counts to the Parquet table ``out`` once the day is final, i.e.
+    once the watermark has passed its end; days still open when a finite input ends
+    stay in the state until more events arrive."""
     w = daily_request_counts_stream(events, lateness).writeStream.format("parquet") \
         .outputMode("append").option("path", out).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+DAILY_COUNTS_SCHEMA = T.StructType([
+    T.StructField("client_id", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("requests", T.LongType()), T.StructField("visitors", T.LongType())])
+
+
+def _replace_days(prev: DataFrame, batch: DataFrame) -> DataFrame:
+    keys = ["client_id", "day"]
+    return prev.join(batch.select(*keys), keys, "left_anti").unionByName(
+        batch.select(*[f.name for f in DAILY_COUNTS_SCHEMA.fields]))
+
+
+def start_running_daily_request_counts(events: DataFrame, table: VersionedTable,
+                                       checkpoint: str, lateness: str = LATENESS,
+                                       available_now: bool = True) -> StreamingQuery:
+    """Keep the current counts of every day, final or not, in ``table``: each batch
+    replaces the rows of the days it changed (update mode)."""
+    w = daily_request_counts_stream(events, lateness).writeStream.outputMode("update") \
+        .foreachBatch(table.upsert_batch(_replace_days)).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 # --------------------------------------------------------------------------- order upsert
 
 def initial_orders(orders: DataFrame) -> DataFrame:
