@@ -1,8 +1,8 @@
 """Bundle lifecycle: mined candidates are pruned, matched to existing bundles, scored and
 turned into refreshed or new bundles; active bundles can be cloned into another catalog.
 
-The original ran these as cursor loops that read their own writes, so results depended
-on row order. Here every step is set-based against the input snapshot:
+A row-by-row loop that reads its own writes makes results depend on row order. Here
+every step is set-based against the input snapshot:
 
 * every candidate is scored against the bundles as they were before the run;
 * a bundle matched by several candidates takes the highest of their scores;
