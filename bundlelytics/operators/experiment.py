@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import arm_of, line_total
 from ..params import Experiment
+from ..session import materialize
 from ..sources.tables import MONEY, WIDE_MONEY, Tables
 
 ARMS = ("treatment", "control")
@@ -103,15 +104,24 @@ def bundled_simple_products(products: DataFrame, bundles: DataFrame, items: Data
     return treat.unionByName(ctrl).distinct()
 
 
+def scoped_lines(orders: DataFrame, lines: DataFrame, exp: Experiment) -> DataFrame:
+    """Brand lines of in-scope orders with the order's id, time, visitor and arm: the
+    common input of attribution and bundle lines, and the only part that reads the
+    full order-line table."""
+    return brand_lines(lines, exp).join(orders_in_scope(orders, exp).drop("discount"),
+                                        "order_key")
+
+
 def attributed_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
                      bundles: DataFrame, items: DataFrame, events: DataFrame,
-                     exp: Experiment) -> DataFrame:
+                     exp: Experiment, scoped: DataFrame | None = None) -> DataFrame:
     """Lines of each arm that buy a bundled brand product its visitor had requested.
 
     The request may come before or after the order (any time in the request window);
-    a request listing several products never matches a single line."""
-    scoped = orders_in_scope(orders, exp).filter(F.col("arm").isNotNull())
-    rows = brand_lines(lines, exp).join(scoped, "order_key")
+    a request listing several products never matches a single line. ``scoped`` may
+    carry precomputed :func:`scoped_lines`."""
+    scoped = scoped if scoped is not None else scoped_lines(orders, lines, exp)
+    rows = scoped.filter(F.col("arm").isNotNull())
     rows = rows.join(bundled_simple_products(products, bundles, items, exp),
                      ["arm", "product_id"], "left_semi")
     seen = exposures(events, exp).select("arm", "visitor_id",
@@ -123,10 +133,11 @@ def attributed_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
 
 def bundle_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
                  bundles: DataFrame, items: DataFrame, bundle_orders: DataFrame,
-                 exp: Experiment) -> DataFrame:
+                 exp: Experiment, scoped: DataFrame | None = None) -> DataFrame:
     """In-scope brand lines that are members of a bundle the storefront recorded as
     bought on the same order, whatever the visitor's arm; one row per
     ``(line_id, bundle_id)``, so a line of k tracked bundles appears k times."""
+    scoped = scoped if scoped is not None else scoped_lines(orders, lines, exp)
     config_bundles = config_bundle_ids(bundles, exp)
     tracked = bundle_orders.select("client_order_id", "bundle_id").distinct() \
         .join(config_bundles, "bundle_id", "left_semi")
@@ -134,9 +145,7 @@ def bundle_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
         .join(products.filter(F.col("feed_id") == exp.feed).select("product_key", "product_id"),
               "product_key") \
         .select("bundle_id", "product_id").distinct()
-    rows = brand_lines(lines, exp).join(
-        orders_in_scope(orders, exp).drop("arm", "visitor_id", "discount"), "order_key")
-    rows = rows.join(tracked, "client_order_id").join(feed_members, ["bundle_id", "product_id"])
+    rows = scoped.drop("arm", "visitor_id").join(tracked, "client_order_id").join(feed_members, ["bundle_id", "product_id"])
     return rows.select("line_id", "bundle_id", "order_key", "client_order_id", "ordered_at",
                        "price").distinct()
 
@@ -291,18 +300,31 @@ class ExperimentRun:
 
     tables: Tables
     exp: Experiment
+    materialize: bool = True
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """An intermediate several reports read: written once to the session's shared
+        checkpoint folder so that it is computed once and survives executor loss."""
+        return materialize(df, "experiment") if self.materialize else df
+
+    @cached_property
+    def scoped(self) -> DataFrame:
+        t = self.tables
+        return self._shared(scoped_lines(t.shop_orders, t.shop_order_lines, self.exp))
 
     @cached_property
     def attributed(self) -> DataFrame:
         t = self.tables
-        return attributed_lines(t.shop_orders, t.shop_order_lines, t.products, t.bundles,
-                                t.bundle_items, t.storefront_events, self.exp)
+        return self._shared(attributed_lines(
+            t.shop_orders, t.shop_order_lines, t.products, t.bundles, t.bundle_items,
+            t.storefront_events, self.exp, scoped=self.scoped))
 
     @cached_property
     def bundle_lines(self) -> DataFrame:
         t = self.tables
-        return bundle_lines(t.shop_orders, t.shop_order_lines, t.products, t.bundles,
-                            t.bundle_items, t.bundle_orders, self.exp)
+        return self._shared(bundle_lines(
+            t.shop_orders, t.shop_order_lines, t.products, t.bundles, t.bundle_items,
+            t.bundle_orders, self.exp, scoped=self.scoped))
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -14,6 +14,7 @@ from ..operators import catalog as cat
 from ..operators import discovery as disc
 from ..operators import recommend as rec
 from ..params import DEFAULT_SCOPE, Scope
+from ..session import materialize
 from ..sources.tables import Tables
 
 NEW_SINCE = dt.datetime(2026, 1, 1)
@@ -87,10 +88,10 @@ def recommendation_reports(spark: SparkSession, root: str, scope: Scope = DEFAUL
                            k: int = 5) -> dict[str, DataFrame]:
     """The three reports of a recommendation run, all from one ranking.
 
-    The ranking is checkpointed once (to the session's shared checkpoint folder) so
-    the three outputs reuse it instead of recomputing the pair join."""
+    The ranking is written once to the session's shared checkpoint folder so the three
+    outputs reuse it instead of recomputing the pair join."""
     t = Tables(spark, root)
-    ranking = _ranking(t, scope, k).checkpoint()
+    ranking = materialize(_ranking(t, scope, k), "ranking")
     revenue = rec.product_revenue(t.shop_orders, t.shop_order_lines, t.products,
                                   t.bundle_exclusions, scope)
     return {
