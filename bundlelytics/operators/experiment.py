@@ -121,7 +121,9 @@ def attributed_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
     a request listing several products never matches a single line. ``scoped`` may
     carry precomputed :func:`scoped_lines`."""
     scoped = scoped if scoped is not None else scoped_lines(orders, lines, exp)
-    rows = scoped.filter(F.col("arm").isNotNull())
+    # Exposures never have an empty visitor, so anonymous orders cannot match; dropping
+    # them first keeps the anonymous bucket from becoming a hot join key.
+    rows = scoped.filter(F.col("arm").isNotNull() & (F.col("visitor_id") != ""))
     rows = rows.join(bundled_simple_products(products, bundles, items, exp),
                      ["arm", "product_id"], "left_semi")
     seen = exposures(events, exp).select("arm", "visitor_id",

@@ -46,10 +46,10 @@ def stream_daily_request_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Orders of all clients after merging the staging feed as a stream."""
+    """Orders of all clients after inserting the staging feed as a stream."""
     base = scratch_path(spark, "order-ingest")
-    table = VersionedTable(spark, f"{base}/table", J.ORDER_TABLE_SCHEMA)
-    table.write(J.initial_orders(Tables(spark, root).shop_orders), -1)
-    run_to_end(J.start_order_ingest(stream_source(spark, root, "order_staging"), table,
+    orders = Tables(spark, root).shop_orders
+    log = J.InsertLog(spark, f"{base}/inserts", J.STAGED_ORDER_SCHEMA)
+    run_to_end(J.start_order_ingest(stream_source(spark, root, "order_staging"), orders, log,
                                     f"{base}/checkpoint"))
-    return table.read().select("client_id", "client_order_id", "source", "amount", "ordered_at")
+    return J.orders_after_ingest(orders, log)

@@ -9,6 +9,7 @@ events.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +25,6 @@ VIEW_COUNTS_SCHEMA = T.StructType([
     T.StructField("client_id", T.LongType()), T.StructField("product_id", T.StringType()),
     T.StructField("views", T.LongType())])
 
-ORDER_TABLE_SCHEMA = T.StructType([
-    T.StructField("client_id", T.LongType()), T.StructField("client_order_id", T.StringType()),
-    T.StructField("source", T.StringType()), T.StructField("staging_id", T.LongType()),
-    T.StructField("order_key", T.LongType()), T.StructField("amount", T.DecimalType(12, 4)),
-    T.StructField("ordered_at", T.TimestampNTZType())])
-
-
 def with_event_clock(df: DataFrame, lateness: str = LATENESS, column: str = "event_time") -> DataFrame:
     """Attach the event-time watermark. The shop's wall-clock time (without zone) is
     read as UTC into ``_clock``, since watermarks need a zoned timestamp."""
@@ -157,29 +151,70 @@ def initial_orders(orders: DataFrame) -> DataFrame:
                         "o.amount", "o.ordered_at")
 
 
-def _merge_orders(prev: DataFrame, batch: DataFrame) -> DataFrame:
+STAGED_ORDER_SCHEMA = T.StructType([
+    T.StructField("client_id", T.LongType()), T.StructField("client_order_id", T.StringType()),
+    T.StructField("staging_id", T.LongType()), T.StructField("amount", T.DecimalType(12, 4)),
+    T.StructField("ordered_at", T.TimestampNTZType())])
+
+
+def staged_order_inserts(batch: DataFrame, orders: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Orders of one batch of staging rows that are new: keyed by client and client
+    order id, with the attributes of their lowest staging id, and present neither in
+    the orders table nor among earlier inserts (rows arrive in staging id order, so
+    the earliest insert wins)."""
     staged = batch.filter(F.col("client_order_id").isNotNull()) \
         .groupBy("client_id", "client_order_id").agg(
             F.min(F.struct("staging_id", "amount", "ordered_at")).alias("s")) \
-        .select("client_id", "client_order_id", F.lit("staged").alias("source"),
-                "s.staging_id", F.lit(None).cast("bigint").alias("order_key"),
-                "s.amount", "s.ordered_at")
-    # Existing orders always win; among staged rows the lowest staging id wins.
-    rank = F.when(F.col("source") == "existing", F.lit(0)).otherwise(F.lit(1))
-    both = prev.unionByName(staged).withColumn("_rank", rank)
-    best = both.groupBy("client_id", "client_order_id").agg(
-        F.min(F.struct("_rank", "staging_id", "source", "order_key", "amount", "ordered_at"))
-        .alias("b"))
-    return best.select("client_id", "client_order_id", "b.source", "b.staging_id",
-                       "b.order_key", "b.amount", "b.ordered_at")
-
-
-def start_order_ingest(staging: DataFrame, table: VersionedTable, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Merge staged orders of all clients into the orders ``table`` by client and client
-    order id as staging rows arrive; the table must hold an initial version."""
+        .select("client_id", "client_order_id", "s.staging_id", "s.amount", "s.ordered_at")
+    keys = ["client_id", "client_order_id"]
+    known = orders.select(*keys).unionByName(inserted.select(*keys))
+    return staged.join(known, keys, "left_anti")
+
+
+class InsertLog:
+    """Append-only inserts into a large table: batch ``b`` writes only its new rows to
+    ``<root>/batch=<b>``, so a micro-batch never rewrites the table, and a re-run of a
+    batch overwrites its own folder with the same rows."""
+
+    def __init__(self, spark, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Rows of every written batch (below ``before`` when given)."""
+        with_batch = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+        try:
+            df = self.spark.read.schema(with_batch).parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        if before is not None:
+            df = df.filter(F.col("batch") < before)
+        return df.select(*self.schema.names)
+
+    def append_batch(self, orders: DataFrame):
+        """A ``foreachBatch`` function appending the batch's new orders."""
+        def run(batch: DataFrame, batch_id: int) -> None:
+            new = staged_order_inserts(batch, orders, self.read(before=batch_id))
+            new.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        return run
+
+
+def start_order_ingest(staging: DataFrame, orders: DataFrame, log: InsertLog,
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Insert staged orders of all clients into the orders table by client and client
+    order id as staging rows arrive; orders already present are kept unchanged."""
     rows = staging.select("staging_id", "client_id", "client_order_id", "amount", "ordered_at")
-    w = rows.writeStream.foreachBatch(table.upsert_batch(_merge_orders)) \
+    w = rows.writeStream.foreachBatch(log.append_batch(orders)) \
         .option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
+
+def orders_after_ingest(orders: DataFrame, log: InsertLog) -> DataFrame:
+    """The orders table as of the insert log: existing orders (lowest order key per
+    repeated id) and the staged inserts."""
+    existing = initial_orders(orders).select("client_id", "client_order_id", "source",
+                                             "amount", "ordered_at")
+    staged = log.read().select("client_id", "client_order_id",
+                               F.lit("staged").alias("source"), "amount", "ordered_at")
+    return existing.unionByName(staged)

@@ -93,3 +93,34 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,product_view)" in text \
         or "EqualTo(event_type,product_view)" in text
     assert "ReadSchema: struct<client_id:bigint,event_type:string,product_ids:string>" in text
+
+
+def test_order_ingest_stream_restarts_without_double_loading(spark, tmp_root):
+    root = data_root("sf0.001")
+    staging = read_table(spark, root, "order_staging").orderBy("staging_id")
+    rows = staging.toPandas()
+    landing = os.path.join(tmp_root, "staging")
+    os.makedirs(landing)
+    arrow_schema = pa.schema([(f.name, {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
+                                        "timestamp_ntz": pa.timestamp("us"),
+                                        "decimal(12,4)": pa.decimal128(12, 4)}[f.dataType.simpleString()])
+                              for f in SCHEMAS["order_staging"].fields])
+    half = len(rows) // 2
+    for i, part in enumerate((rows.iloc[:half], rows.iloc[half:])):
+        pq.write_table(pa.Table.from_pandas(part, schema=arrow_schema, preserve_index=False),
+                       os.path.join(landing, f"{i}.parquet"))
+        orders = read_table(spark, root, "shop_orders")
+        log = J.InsertLog(spark, os.path.join(tmp_root, "inserts"), J.STAGED_ORDER_SCHEMA)
+        src = stream_folder(spark, landing, SCHEMAS["order_staging"], max_files_per_trigger=1)
+        run_to_end(J.start_order_ingest(src, orders, log, os.path.join(tmp_root, "ck")))
+    # A copy of rows already loaded arrives again after the restart.
+    pq.write_table(pa.Table.from_pandas(rows.iloc[half - 5:half], schema=arrow_schema,
+                                        preserve_index=False), os.path.join(landing, "2.parquet"))
+    src = stream_folder(spark, landing, SCHEMAS["order_staging"], max_files_per_trigger=1)
+    run_to_end(J.start_order_ingest(src, orders, log, os.path.join(tmp_root, "ck")))
+    got = J.orders_after_ingest(orders, log)
+    assert got.groupBy("client_id", "client_order_id").count().filter("count > 1").count() == 0
+    from bundlelytics.plans.sql import reference_sql
+    from reference import compare
+    n, diff = compare(got, root, reference_sql()["stream_order_ingest"])
+    assert not diff, diff
