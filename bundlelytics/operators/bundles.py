@@ -259,3 +259,43 @@ def remap_bundle_items(bundles: DataFrame, items: DataFrame, products: DataFrame
 def sorted_members(items: DataFrame, key: str = "bundle_id") -> DataFrame:
     """Distinct member keys of each bundle sorted ascending."""
     return items.groupBy(key).agg(F.array_sort(F.collect_set("product_key")).alias("members"))
+
+
+def candidate_backlog(candidates: DataFrame, bundles: DataFrame, items: DataFrame,
+                      min_support: int = 2, max_items: Mapping[int, int] | None = None) -> DataFrame:
+    """Per config, the candidates waiting for the nightly cycle: how many would be
+    pruned, cannot be parsed into any product, already name an existing bundle, and
+    match a bundle of the config by member list."""
+    heads = bundles.select("bundle_id", "config_id")
+    sig = items.join(heads, "bundle_id").groupBy("config_id", "bundle_id").agg(
+        F.array_sort(F.collect_list("product_key")).alias("k"))
+    sig = sig.select("config_id", F.array_join(F.transform("k", lambda x: x.cast("string")), ",")
+                     .alias("itemset")).distinct().withColumn("_sig", F.lit(True))
+    drop = F.col("purchase_count") < min_support
+    for config, cap in (max_items or {}).items():
+        drop = drop | ((F.col("config_id") == config) & (F.col("item_count") > cap))
+    rows = candidates.join(sig, ["config_id", "itemset"], "left")
+    return rows.groupBy("config_id").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count(F.when(F.coalesce(drop, F.lit(False)), 1)).alias("prunable"),
+        F.count(F.when(F.size(parsed_itemset()) == 0, 1)).alias("unparsable"),
+        F.count(F.when(F.col("existing_bundle_id") > 0, 1)).alias("with_existing"),
+        F.count(F.when(F.col("_sig"), 1)).alias("signature_matches"))
+
+
+def stale_bundles(bundles: DataFrame, bundle_orders: DataFrame, orders: DataFrame,
+                  configs: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:
+    """Active bundles with no tracked purchase by an order of the config's client in the
+    ``days`` before ``as_of``: candidates for deactivation, with the time of their last
+    tracked purchase ever (NULL if never bought)."""
+    owner = bundles.filter(F.col("status") == 1).select("bundle_id", "config_id", "last_action_at") \
+        .join(configs.select("config_id", "client_id"), "config_id")
+    bought = bundle_orders.select("client_order_id", "bundle_id").distinct() \
+        .join(owner.select("bundle_id", "client_id"), "bundle_id") \
+        .join(orders.filter(F.col("ordered_at") < F.lit(as_of))
+              .select("client_id", "client_order_id", "ordered_at"), ["client_id", "client_order_id"]) \
+        .groupBy("bundle_id").agg(F.max("ordered_at").alias("last_bought_at"))
+    since = as_of - dt.timedelta(days=days)
+    out = owner.join(bought, "bundle_id", "left") \
+        .filter(F.col("last_bought_at").isNull() | (F.col("last_bought_at") < F.lit(since)))
+    return out.select("bundle_id", "config_id", "last_action_at", "last_bought_at")

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx as A
+from ..operators import bundles as B
 from ..operators import mining as MI
 from ..operators import models as MO
 from ..operators import quality as Q
+from ..operators import recommend as R
 from ..operators.keys import max_key
 from ..session import checkpoint_root
 from ..sources.snapshots import write_snapshot, write_table
@@ -137,3 +139,24 @@ def partner_affinity_model(spark: SparkSession, root: str, k: int = 5) -> DataFr
     t = Tables(spark, root)
     return MO.partner_affinity(t.storefront_events, t.shop_order_lines, t.shop_orders,
                                t.products, t.bundles, t.bundle_items, k)
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per config and feed: how many products can show partner recommendations."""
+    t = Tables(spark, root)
+    return R.recommendation_coverage(t.products, t.bundles, t.bundle_items, t.bundle_configs,
+                                     t.bundle_exclusions)
+
+
+def candidate_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per config: candidates waiting, prunable, unparsable and already matched."""
+    t = Tables(spark, root)
+    return B.candidate_backlog(t.candidates, t.bundles, t.bundle_items, 2, {17: 2})
+
+
+def stale_bundles(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 7, 1),
+                  days: int = 90) -> DataFrame:
+    """Active bundles not bought in the ``days`` before ``as_of``."""
+    t = Tables(spark, root)
+    return B.stale_bundles(t.bundles, t.bundle_orders, t.shop_orders, t.bundle_configs,
+                           as_of, days)
