@@ -88,3 +88,17 @@ def parsed_itemset(itemset: str | Column = "itemset") -> Column:
 def array_to_text(keys: str | Column) -> Column:
     """Comma-joined text of an array of keys, as the candidate tables store itemsets."""
     return F.array_join(F.transform(col(keys), lambda k: k.cast("string")), ",")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``: compared with the tables'
+    wall-clock times without passing through any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_instant(c: str | Column) -> Column:
+    """A wall-clock time read as a UTC instant, independent of the session time zone;
+    used where Spark needs a zoned timestamp, such as event-time watermarks."""
+    t = col(c)
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                            F.date_part(F.lit("SECOND"), t), F.lit("UTC"))

@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import parsed_itemset
+from ..functions.columns import parsed_itemset, wall_clock
 from .keys import assign_keys, max_key
 
 SKIP_TYPE = 13
@@ -166,7 +166,7 @@ def refresh_matched_bundles(candidates: DataFrame, bundles: DataFrame, scores: D
         F.max("score").alias("purchase_count")).select(
         "bundle_id", "purchase_count", F.lit(bundle_type).cast("int").alias("bundle_type"),
         F.lit(1).cast("int").alias("status"),
-        F.lit(as_of).cast("timestamp_ntz").alias("last_action_at"))
+        wall_clock(as_of).alias("last_action_at"))
 
 
 def create_bundles(candidates: DataFrame, bundles: DataFrame, items: DataFrame,
@@ -202,12 +202,12 @@ def next_bundles(bundles: DataFrame, refreshed: DataFrame, created: DataFrame, c
         "product_count",
         F.when(hit, F.col("_pc")).otherwise(F.col("purchase_count")).alias("purchase_count"),
         F.when(hit, F.lit(1)).otherwise(F.col("status")).cast("int").alias("status"),
-        F.when(hit, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("last_action_at"))
+        F.when(hit, wall_clock(as_of)).otherwise(F.col("last_action_at"))
         .alias("last_action_at"))
     new = created.select(
         "bundle_id", F.lit(config).cast("bigint").alias("config_id"),
         F.lit(bundle_type).cast("int").alias("bundle_type"), "product_count", "purchase_count",
-        "status", F.lit(as_of).cast("timestamp_ntz").alias("last_action_at"))
+        "status", wall_clock(as_of).alias("last_action_at"))
     return cur.unionByName(new)
 
 
@@ -292,10 +292,10 @@ def stale_bundles(bundles: DataFrame, bundle_orders: DataFrame, orders: DataFram
         .join(configs.select("config_id", "client_id"), "config_id")
     bought = bundle_orders.select("client_order_id", "bundle_id").distinct() \
         .join(owner.select("bundle_id", "client_id"), "bundle_id") \
-        .join(orders.filter(F.col("ordered_at") < F.lit(as_of))
+        .join(orders.filter(F.col("ordered_at") < wall_clock(as_of))
               .select("client_id", "client_order_id", "ordered_at"), ["client_id", "client_order_id"]) \
         .groupBy("bundle_id").agg(F.max("ordered_at").alias("last_bought_at"))
     since = as_of - dt.timedelta(days=days)
     out = owner.join(bought, "bundle_id", "left") \
-        .filter(F.col("last_bought_at").isNull() | (F.col("last_bought_at") < F.lit(since)))
+        .filter(F.col("last_bought_at").isNull() | (F.col("last_bought_at") < wall_clock(since)))
     return out.select("bundle_id", "config_id", "last_action_at", "last_bought_at")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import wall_clock
 from ..params import Scope
 from .catalog import admitted_type, category_exclusion_keys, product_exclusion_keys
 
@@ -46,7 +47,7 @@ def new_product_candidates(scopes: DataFrame, products: DataFrame, events: DataF
     exclusions of every config apply; categories must include one the scope's config
     does not exclude; a product with no category is dropped."""
     recent = products.filter(
-        (F.col("created_at") >= F.lit(since))
+        (F.col("created_at") >= wall_clock(since))
         & F.coalesce((F.col("status") == 1) & (F.col("client_status") == 1), F.lit(False))
     ).join(product_exclusion_keys(exclusions).select("product_key"), "product_key", "left_anti")
     cand = scopes.join(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import arm_of, line_total
+from ..functions.columns import arm_of, line_total, wall_clock
 from ..params import Experiment
 from ..session import materialize
 from ..sources.tables import MONEY, WIDE_MONEY, Tables
@@ -55,8 +55,8 @@ def exposures(events: DataFrame, exp: Experiment) -> DataFrame:
         & (F.col("page_type") == exp.page_type)
         & (F.col("client_id") == exp.client)
         & F.col("visitor_id").isNotNull() & (F.col("visitor_id") != "")
-        & (F.col("event_time") >= F.lit(exp.request_start))
-        & (F.col("event_time") < F.lit(exp.request_end))
+        & (F.col("event_time") >= wall_clock(exp.request_start))
+        & (F.col("event_time") < wall_clock(exp.request_end))
     ).select(arm_of("visitor_id", exp.control_suffixes).alias("arm"),
              F.lower("visitor_id").alias("visitor_id"), "product_ids", "bundle_ids",
              "event_time")
@@ -72,8 +72,8 @@ def orders_in_scope(orders: DataFrame, exp: Experiment) -> DataFrame:
     return orders.filter(
         (F.col("client_id") == exp.client)
         & F.lower("status").isin(list(exp.statuses))
-        & (F.col("ordered_at") >= F.lit(exp.order_start))
-        & (F.col("ordered_at") < F.lit(exp.order_end))
+        & (F.col("ordered_at") >= wall_clock(exp.order_start))
+        & (F.col("ordered_at") < wall_clock(exp.order_end))
     ).select("order_key", "client_order_id", "ordered_at", "discount",
              F.lower("visitor_id").alias("visitor_id"),
              arm_of("visitor_id", exp.control_suffixes).alias("arm"))

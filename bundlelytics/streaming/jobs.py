@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import arm_of
+from ..functions.columns import arm_of, utc_instant, wall_clock
 from ..params import Experiment
 from .tables import VersionedTable
 
@@ -28,7 +28,7 @@ VIEW_COUNTS_SCHEMA = T.StructType([
 def with_event_clock(df: DataFrame, lateness: str = LATENESS, column: str = "event_time") -> DataFrame:
     """Attach the event-time watermark. The shop's wall-clock time (without zone) is
     read as UTC into ``_clock``, since watermarks need a zoned timestamp."""
-    return df.withColumn("_clock", F.col(column).cast("timestamp")) \
+    return df.withColumn("_clock", utc_instant(column)) \
         .withWatermark("_clock", lateness)
 
 
@@ -66,8 +66,8 @@ def exposure_stream(events: DataFrame, exp: Experiment, lateness: str = LATENESS
         (F.col("event_type") == "bundle_request") & (F.col("page_type") == exp.page_type)
         & (F.col("client_id") == exp.client)
         & F.col("visitor_id").isNotNull() & (F.col("visitor_id") != "")
-        & (F.col("event_time") >= F.lit(exp.request_start))
-        & (F.col("event_time") < F.lit(exp.request_end)))
+        & (F.col("event_time") >= wall_clock(exp.request_start))
+        & (F.col("event_time") < wall_clock(exp.request_end)))
     req = req.select(arm_of("visitor_id", exp.control_suffixes).alias("arm"),
                      F.lower("visitor_id").alias("visitor_id"), "product_ids", "bundle_ids",
                      "event_time")
@@ -96,15 +96,17 @@ def daily_request_counts_stream(events: DataFrame, lateness: str = LATENESS) ->
     watermark has passed its end, i.e. once no event of it can still arrive."""
     req = unique_events(events.filter(F.col("event_type") == "bundle_request"), lateness) \
         .select("client_id", F.lower("visitor_id").alias("visitor"),
-                F.window("_clock", "1 day").alias("day"))
-    requests = req.select("client_id", "day", F.lit(1).alias("r"), F.lit(0).alias("v"))
+                F.window("_clock", "1 day").alias("w"), F.to_date("event_time").alias("day"))
+    # The UTC-aligned window of the wall-clock instant covers exactly one calendar day,
+    # so ``day`` adds no groups; the window lets the watermark close the day.
+    keys = ["client_id", "w", "day"]
+    requests = req.select(*keys, F.lit(1).alias("r"), F.lit(0).alias("v"))
     visitors = req.filter(F.col("visitor").isNotNull() & (F.col("visitor") != "")) \
-        .dropDuplicates(["client_id", "day", "visitor"]) \
-        .select("client_id", "day", F.lit(0).alias("r"), F.lit(1).alias("v"))
-    counts = requests.unionByName(visitors).groupBy("client_id", "day").agg(
+        .dropDuplicates([*keys, "visitor"]) \
+        .select(*keys, F.lit(0).alias("r"), F.lit(1).alias("v"))
+    counts = requests.unionByName(visitors).groupBy(*keys).agg(
         F.sum("r").cast("bigint").alias("requests"), F.sum("v").cast("bigint").alias("visitors"))
-    return counts.select("client_id", F.to_date(F.col("day.start")).alias("day"), "requests",
-                         "visitors")
+    return counts.select("client_id", "day", "requests", "visitors")
 
 
 def start_daily_request_counts(events: DataFrame, out: str, checkpoint: str,
