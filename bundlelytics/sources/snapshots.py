@@ -30,7 +30,8 @@ def is_committed(spark: SparkSession, root: str) -> bool:
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
     """Write one table of a snapshot, with its declared column order when it has one."""
     if name in SCHEMAS:
-        df = df.select(*[f.name for f in SCHEMAS[name].fields])
+        extra = [c for c in (partition_by or []) if c not in SCHEMAS[name].names]
+        df = df.select(*[f.name for f in SCHEMAS[name].fields], *extra)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

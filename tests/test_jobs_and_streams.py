@@ -124,3 +124,29 @@ def test_order_ingest_stream_restarts_without_double_loading(spark, tmp_root):
     from reference import compare
     n, diff = compare(got, root, reference_sql()["stream_order_ingest"])
     assert not diff, diff
+
+
+def test_other_jobs_write_their_next_tables(spark, tmp_root):
+    from bundlelytics.plans import analytics as PA
+    root = data_root("sf0.001")
+    out = lambda name: os.path.join(tmp_root, name)
+    t = Tables(spark, root)
+    assert PB.run_clone(spark, root, out("clone"))
+    clones = PB.clone_bundles(spark, root).count()
+    assert read_table(spark, out("clone"), "bundles").count() == t.bundles.count() + clones
+    assert PB.run_purge(spark, root, out("purge"), batch=None)
+    left = read_table(spark, out("purge"), "storefront_events")
+    assert left.filter("client_id = 1 AND event_type = 'bundle_request' AND visitor_id = ''").count() == 0
+    assert PB.run_seed_colors(spark, root, out("colors"))
+    assert PB.seed_color_options(spark, out("colors")).filter("is_new").count() == 0
+    PA.run_validate_catalog(spark, root, out("valid"))
+    clean = read_table(spark, out("valid"), "products").count()
+    bad = spark.read.parquet(table_path(out("valid"), "products_quarantine")).count()
+    assert clean + bad == t.products.count() and bad > 0
+    PA.run_dedupe_storefront_events(spark, root, out("dedupe"))
+    d = spark.read.parquet(table_path(out("dedupe"), "storefront_events"))
+    assert d.count() == t.storefront_events.select("event_id").distinct().count()
+    assert PA.run_mine_frequent_itemsets(spark, root, out("mined"), min_support=2)
+    c = read_table(spark, out("mined"), "candidates")
+    assert c.count() > t.candidates.count()
+    assert c.groupBy("candidate_id").count().filter("count > 1").count() == 0
