@@ -7,7 +7,8 @@
   visitor on one day and consecutive lines of one order are transitions ``a -> b``; the
   affinity of b for anchor a is the lift of that transition over chance. Transitions
   are linear in the number of events (no pairs of all items in a session or basket are
-  formed), and proposals exclude partners already sharing a bundle with the anchor.
+  formed), consecutive rows are found through a global sequence number rather than a
+  per-visitor window, and proposals exclude partners already sharing a bundle.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .keys import assign_keys
+
 
 # --------------------------------------------------------------------------- propensity
 
@@ -79,11 +82,17 @@ def bundle_purchase_propensity(events: DataFrame, bundle_orders: DataFrame, orde
 # --------------------------------------------------------------------------- affinity
 
 def _transitions(df: DataFrame, group: list[str], order: list[str], item: str) -> DataFrame:
-    """``(client_id, a, b)`` for each consecutive pair of distinct items in a group."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    nxt = df.withColumn("b", F.lead(item).over(w))
-    return nxt.filter(F.col("b").isNotNull() & (F.col("b") != F.col(item))) \
-        .select("client_id", F.col(item).alias("a"), "b")
+    """``(client_id, a, b)`` for each consecutive pair of distinct items in a group.
+
+    Rows get a global sequence number in ``(group, order)`` order from range partitions
+    (see :func:`assign_keys`), and each row is joined to the row numbered one higher in
+    the same group. A busy visitor or a huge order is thereby spread over many range
+    partitions instead of being ordered in one task, and the join key is unique."""
+    numbered = assign_keys(df.select("client_id", *[g for g in group if g != "client_id"],
+                                     *order, item), [*group, *order], 0, "_seq")
+    nxt = numbered.select((F.col("_seq") - 1).alias("_seq"), *group, F.col(item).alias("b"))
+    pairs = numbered.join(nxt, ["_seq", *group])
+    return pairs.filter(F.col("b") != F.col(item)).select("client_id", F.col(item).alias("a"), "b")
 
 
 def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
