@@ -13,8 +13,12 @@ from ..params import DEFAULT_EXPERIMENT, Experiment
 from ..sources.tables import Tables
 
 
-def _run(spark: SparkSession, root: str, exp: Experiment) -> X.ExperimentRun:
-    return X.ExperimentRun(Tables(spark, root), exp)
+def _run(spark: SparkSession, root: str, exp: Experiment,
+         shared: bool = True) -> X.ExperimentRun:
+    """The experiment's chain of results. ``shared=False`` for reports that read each
+    intermediate once, where writing it to the checkpoint folder would only add a
+    write."""
+    return X.ExperimentRun(Tables(spark, root), exp, materialize=shared)
 
 
 def assign_visitor_arms(spark: SparkSession, root: str,
@@ -33,30 +37,30 @@ def experiment_exposures(spark: SparkSession, root: str,
 def attributed_lines(spark: SparkSession, root: str,
                      exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Order lines of each arm attributed to a bundle request of the same visitor."""
-    return _run(spark, root, exp).attributed
+    return _run(spark, root, exp, shared=False).attributed
 
 
 def bundle_lines(spark: SparkSession, root: str, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """In-scope lines that are members of a bundle recorded as bought on their order."""
-    return _run(spark, root, exp).bundle_lines
+    return _run(spark, root, exp, shared=False).bundle_lines
 
 
 def merged_attributed_lines(spark: SparkSession, root: str,
                             exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Treatment attributed lines plus the bundle lines attribution missed."""
-    return _run(spark, root, exp).merged
+    return _run(spark, root, exp, shared=False).merged
 
 
 def bundle_order_amounts(spark: SparkSession, root: str,
                          exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Per order, the summed unit prices of its bundle lines."""
-    return _run(spark, root, exp).bundle_amounts
+    return _run(spark, root, exp, shared=False).bundle_amounts
 
 
 def core_bundle_lines(spark: SparkSession, root: str,
                       exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """The core (lowest id) line of each bought bundle on each order."""
-    return _run(spark, root, exp).core
+    return _run(spark, root, exp, shared=False).core
 
 
 def basket_totals(spark: SparkSession, root: str, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
