@@ -150,3 +150,27 @@ def test_other_jobs_write_their_next_tables(spark, tmp_root):
     c = read_table(spark, out("mined"), "candidates")
     assert c.count() > t.candidates.count()
     assert c.groupBy("candidate_id").count().filter("count > 1").count() == 0
+
+
+def test_daily_counts_are_emitted_only_once_final(spark, tmp_root):
+    import datetime as dt
+    root = data_root("sf0.001")
+    out, ck = os.path.join(tmp_root, "daily"), os.path.join(tmp_root, "ck-daily")
+    run_to_end(J.start_daily_request_counts(
+        stream_folder(spark, table_path(root, "storefront_events")[:-1] + "[t]",
+                      SCHEMAS["storefront_events"]), out, ck))
+    got = {(r.client_id, r.day): (r.requests, r.visitors) for r in spark.read.parquet(out).collect()}
+    full = {(r.client_id, r.day): (r.requests, r.visitors)
+            for r in _daily_reference(spark, root)}
+    last = max(d for _, d in full)
+    # Days whose end is more than 72 hours before the latest event are final.
+    assert got and all(full[k] == v for k, v in got.items())
+    assert all(d <= last - dt.timedelta(days=3) for _, d in got)
+
+
+def _daily_reference(spark, root):
+    return read_table(spark, root, "storefront_events").filter("event_type = 'bundle_request'") \
+        .groupBy("client_id", F.to_date("event_time").alias("day")).agg(
+            F.countDistinct("event_id").alias("requests"),
+            F.countDistinct(F.when(F.col("visitor_id") != "", F.lower("visitor_id"))).alias("visitors")) \
+        .collect()
