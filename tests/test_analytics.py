@@ -179,3 +179,15 @@ def test_frequent_itemsets_grow_only_from_frequent_subsets(spark):
         if r.item_count > 2:
             for i in range(len(keys)):
                 assert (r.client_id, ",".join(keys[:i] + keys[i + 1:])) in frequent
+
+
+def test_components_converge_fast_on_a_long_chain(spark):
+    # A chain of 300 two-product bundles: one component whose diameter is 300.
+    n = 300
+    heads = [dict(bundle_id=b, config_id=1, bundle_type=1, product_count=2, status=1)
+             for b in range(n)]
+    items = [dict(bundle_id=b, product_key=k) for b in range(n) for k in (b + 10, b + 11)]
+    t = tables(spark, bundles=heads, bundle_items=items)
+    rows = MI.bundle_components(t.bundles, t.bundle_items, max_rounds=14).collect()
+    assert len(rows) == n + 1
+    assert {(r.component, r.size) for r in rows} == {(10, n + 1)}
