@@ -52,11 +52,6 @@ def line_total(price: str | Column = "price", quantity: str | Column = "quantity
     return (col(price) * col(quantity)).cast(WIDE_MONEY)
 
 
-def round_half_up(c: Column, scale: int = 4) -> Column:
-    """Decimal rounding half away from zero, as a fixed-scale temp column would store it."""
-    return F.round(c, scale)
-
-
 def arm_of(visitor: str | Column, control_suffixes: Iterable[str]) -> Column:
     """Experiment arm of a visitor id: ``control`` when its lower-cased last character is
     one of the control suffixes, else ``treatment``; NULL visitor ids are in no arm."""

@@ -6,8 +6,8 @@ Each function takes ``(spark, root)`` and an optional :class:`Experiment`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ..operators import approx as A
 from ..operators import experiment as X
 from ..params import DEFAULT_EXPERIMENT, Experiment
 from ..sources.tables import Tables
@@ -117,5 +117,4 @@ def approx_daily_exposed_visitors(spark: SparkSession, root: str,
     relative standard deviation ``rsd``), which merges partial sketches map-side
     instead of shuffling every visitor id."""
     e = _run(spark, root, exp).exposures
-    return e.groupBy("arm", F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("visitors"))
+    return A.approx_distinct_per_day(e, ["arm"], "visitor_id", "event_time", rsd)

@@ -115,3 +115,27 @@ def test_partner_lists_follow_rank_order(spark):
                                      t.bundle_exclusions, SCOPE)
     urls = {r.anchor_key: r.partner_urls for r in rec.partner_url_report(ranking, t.products).collect()}
     assert urls[1] == "y,z"
+
+
+def test_exclusions_and_single_config_limit(spark):
+    p = frame(spark, "products", [product(1, 5), product(2, 5), product(3, 5)])
+    e = frame(spark, "bundle_exclusions", [dict(config_id=11, product_key=1),
+                                           dict(config_id=12, product_key=2),
+                                           dict(config_id=11, product_key=None, category_id=4)])
+    assert {r.product_key for r in cat.exclude_products(p, e, 11).collect()} == {2, 3}
+    assert {r.product_key for r in cat.exclude_products(p, e).collect()} == {3}
+    c = frame(spark, "bundle_configs", [dict(config_id=11, client_id=1, upsell_limit_pct=None),
+                                        dict(config_id=12, client_id=1, upsell_limit_pct=D("5.5"))])
+    assert [r.limit_pct for r in cat.upsell_limit(c, 11).collect()] == [D("0")]
+    assert [r.limit_pct for r in cat.upsell_limit(c, 12).collect()] == [D("5.5")]
+    assert cat.upsell_limit(c, 99).count() == 0
+
+
+def test_recommendation_run_shares_one_ranking(spark):
+    from bundlelytics.plans import catalog as PC
+    from reference import data_root
+    root = data_root("sf0.01")
+    reports = PC.recommendation_reports(spark, root)
+    for name, df in reports.items():
+        alone = getattr(PC, name)(spark, root)
+        assert df.exceptAll(alone).count() == 0 and alone.exceptAll(df).count() == 0

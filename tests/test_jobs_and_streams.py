@@ -174,3 +174,21 @@ def _daily_reference(spark, root):
             F.countDistinct("event_id").alias("requests"),
             F.countDistinct(F.when(F.col("visitor_id") != "", F.lower("visitor_id"))).alias("visitors")) \
         .collect()
+
+
+def test_reconcile_promote_and_staging_checks_write_tables(spark, tmp_root):
+    from bundlelytics.operators import bundles as B
+    from bundlelytics.plans import analytics as PA
+    root = data_root("sf0.001")
+    t = Tables(spark, root)
+    rec, pro = os.path.join(tmp_root, "rec"), os.path.join(tmp_root, "pro")
+    assert PB.run_reconcile(spark, root, rec)
+    expected = B.reconcile_candidates(t.candidates, t.bundles, t.bundle_items, 11, 2, {17: 2})
+    assert read_table(spark, rec, "candidates").exceptAll(expected).count() == 0
+    assert PB.run_promotion(spark, root, pro)
+    assert read_table(spark, pro, "candidates").filter("config_id = 11").count() == 0
+    created = PB.create_bundles_from_candidates(spark, root).count()
+    assert read_table(spark, pro, "bundles").count() == t.bundles.count() + created
+    PA.run_validate_order_staging(spark, root, os.path.join(tmp_root, "stg"))
+    q = spark.read.parquet(table_path(os.path.join(tmp_root, "stg"), "order_staging_quarantine"))
+    assert q.count() == PA.validate_order_staging(spark, root).filter("NOT valid").count()
