@@ -2,7 +2,8 @@
 
 * Bundle purchase propensity: how likely a visitor shown a bundle is to buy it. The raw
   rate of a rarely shown bundle is noisy, so it is shrunk towards a Beta prior whose
-  parameters are fitted to all bundles' rates by the method of moments (empirical Bayes).
+  parameters are fitted to the shop's bundle rates by the method of moments (empirical
+  Bayes).
 * Partner affinity: an item-to-item "next item" model. Consecutive product views of a
   visitor on one day and consecutive lines of one order are transitions ``a -> b``; the
   affinity of b for anchor a is the lift of that transition over chance. Transitions
@@ -63,15 +64,14 @@ def bundle_purchase_propensity(events: DataFrame, bundle_orders: DataFrame, orde
     rates = exposed.join(buyers, ["client_id", "bundle_id"], "left") \
         .withColumn("buyers", F.coalesce("buyers", F.lit(0))) \
         .withColumn("rate", F.col("buyers").cast(T.DoubleType()) / F.col("exposed"))
-    # Beta prior by the method of moments over all bundles: one aggregated row.
-    m = rates.agg(F.avg("rate").alias("m"), F.var_pop("rate").alias("v"))
+    # Beta prior of each shop by the method of moments over its bundles' rates: shops
+    # convert at different levels, so each is shrunk towards its own mean.
+    m = rates.groupBy("client_id").agg(F.avg("rate").alias("m"), F.var_pop("rate").alias("v"))
     strength = F.when((F.col("v") > 0) & (F.col("m") > 0) & (F.col("m") < 1),
                       F.col("m") * (1 - F.col("m")) / F.col("v") - 1).otherwise(F.lit(1.0))
-    prior = m.select((F.coalesce(F.col("m"), F.lit(0.0)) * strength).alias("alpha"),
+    prior = m.select("client_id", (F.coalesce(F.col("m"), F.lit(0.0)) * strength).alias("alpha"),
                      ((1 - F.coalesce(F.col("m"), F.lit(0.0))) * strength).alias("beta"))
-    # ``prior`` is a single aggregated row, so broadcasting it is bounded.
-    out = rates.withColumn("_one", F.lit(1)).join(
-        F.broadcast(prior.withColumn("_one", F.lit(1))), "_one")
+    out = rates.join(prior, "client_id")
     return out.select(
         "client_id", "bundle_id", F.col("exposed").cast("bigint").alias("exposed_visitors"),
         F.col("buyers").cast("bigint").alias("buyers"), F.col("rate").alias("conversion"),

@@ -192,3 +192,24 @@ def test_reconcile_promote_and_staging_checks_write_tables(spark, tmp_root):
     PA.run_validate_order_staging(spark, root, os.path.join(tmp_root, "stg"))
     q = spark.read.parquet(table_path(os.path.join(tmp_root, "stg"), "order_staging_quarantine"))
     assert q.count() == PA.validate_order_staging(spark, root).filter("NOT valid").count()
+
+
+REPORTS_WITHOUT_SQL = ["bundle_product_components", "approx_top_viewed_products",
+                       "approx_order_amount_quantiles", "approx_daily_exposed_visitors",
+                       "bundle_purchase_propensity", "partner_affinity_model"]
+
+
+def test_no_report_plans_a_python_udf_or_a_nested_loop_join(spark):
+    from bundlelytics.plans.sql import reference_sql
+    from reference import plan
+    root = data_root("sf0.001")
+    bad = {}
+    for name in sorted(set(reference_sql()) | set(REPORTS_WITHOUT_SQL)):
+        if name.startswith("stream_"):
+            continue
+        text = _plan_text(plan(name)(spark, root))
+        found = [op for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+                               "BroadcastNestedLoopJoin") if op in text]
+        if found:
+            bad[name] = found
+    assert not bad, bad
