@@ -15,6 +15,7 @@ from ..operators import discovery as disc
 from ..operators import recommend as rec
 from ..params import DEFAULT_SCOPE, Scope
 from ..session import materialize
+from ..sources.snapshots import write_table
 from ..sources.tables import Tables
 
 NEW_SINCE = dt.datetime(2026, 1, 1)
@@ -166,3 +167,11 @@ def new_products_all_configs(spark: SparkSession, root: str, since: dt.datetime
     return disc.new_products_all_configs(t.products, t.storefront_events, t.bundle_configs,
                                          t.bundles, t.bundle_items, t.bundle_exclusions,
                                          since, n)
+
+
+def run_recommendation_reports(spark: SparkSession, root: str, out_root: str,
+                               scope: Scope = DEFAULT_SCOPE, k: int = 5) -> None:
+    """Write the three recommendation reports of one scope, from one shared ranking, as
+    ``<out_root>/<report>.parquet``."""
+    for name, df in recommendation_reports(spark, root, scope, k).items():
+        write_table(df, out_root, name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import approx as A
 from ..operators import experiment as X
 from ..params import DEFAULT_EXPERIMENT, Experiment
+from ..sources.snapshots import write_table
 from ..sources.tables import Tables
 
 
@@ -118,3 +119,25 @@ def approx_daily_exposed_visitors(spark: SparkSession, root: str,
     instead of shuffling every visitor id."""
     e = _run(spark, root, exp).exposures
     return A.approx_distinct_per_day(e, ["arm"], "visitor_id", "event_time", rsd)
+
+
+def experiment_reports(spark: SparkSession, root: str,
+                       exp: Experiment = DEFAULT_EXPERIMENT) -> dict[str, DataFrame]:
+    """Every report of one experiment from one chain of results, so the shared
+    intermediates are computed and written once for all of them."""
+    run = _run(spark, root, exp)
+    return {
+        "treatment_daily_report": run.treatment_daily().orderBy("day"),
+        "control_daily_report": run.control_daily().orderBy("day"),
+        "experiment_arm_comparison": run.arm_comparison(),
+        "line_attribution_detail": run.detail,
+        "prorated_discounts": run.prorated,
+        "arm_split_check": run.arm_split_check(),
+    }
+
+
+def run_experiment_reports(spark: SparkSession, root: str, out_root: str,
+                           exp: Experiment = DEFAULT_EXPERIMENT) -> None:
+    """Write every report of one experiment as ``<out_root>/<report>.parquet``."""
+    for name, df in experiment_reports(spark, root, exp).items():
+        write_table(df, out_root, name)

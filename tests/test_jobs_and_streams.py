@@ -213,3 +213,14 @@ def test_no_report_plans_a_python_udf_or_a_nested_loop_join(spark):
         if found:
             bad[name] = found
     assert not bad, bad
+
+
+def test_report_jobs_write_every_report(spark, tmp_root):
+    root = data_root("sf0.01")
+    PC.run_recommendation_reports(spark, root, os.path.join(tmp_root, "rec"))
+    PX.run_experiment_reports(spark, root, os.path.join(tmp_root, "exp"))
+    for name in ("partner_url_report", "partner_name_report", "revenue_partner_report"):
+        written = spark.read.parquet(table_path(os.path.join(tmp_root, "rec"), name))
+        assert written.exceptAll(getattr(PC, name)(spark, root)).count() == 0
+    daily = spark.read.parquet(table_path(os.path.join(tmp_root, "exp"), "treatment_daily_report"))
+    assert daily.exceptAll(PX.treatment_daily_report(spark, root)).count() == 0
