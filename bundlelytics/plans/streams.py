@@ -8,7 +8,6 @@ consumed everything, and returns the job's result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..params import DEFAULT_EXPERIMENT, Experiment
 from ..session import scratch_path
