@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .keys import assign_keys
 
 
@@ -81,18 +82,20 @@ def bundle_purchase_propensity(events: DataFrame, bundle_orders: DataFrame, orde
 
 # --------------------------------------------------------------------------- affinity
 
-def _transitions(df: DataFrame, group: list[str], order: list[str], item: str) -> DataFrame:
-    """``(client_id, a, b)`` for each consecutive pair of distinct items in a group.
+def _transitions(sequences: DataFrame) -> DataFrame:
+    """``(client_id, a, b, w)`` for each consecutive pair of distinct items within a
+    sequence ``(client_id, seq)`` ordered by ``(t, id)``.
 
-    Rows get a global sequence number in ``(group, order)`` order from range partitions
-    (see :func:`assign_keys`), and each row is joined to the row numbered one higher in
-    the same group. A busy visitor or a huge order is thereby spread over many range
+    Rows get a global sequence number in that order from range partitions (see
+    :func:`assign_keys`), and each row is joined to the row numbered one higher in the
+    same sequence. A busy visitor or a huge order is thereby spread over many range
     partitions instead of being ordered in one task, and the join key is unique."""
-    numbered = assign_keys(df.select("client_id", *[g for g in group if g != "client_id"],
-                                     *order, item), [*group, *order], 0, "_seq")
-    nxt = numbered.select((F.col("_seq") - 1).alias("_seq"), *group, F.col(item).alias("b"))
-    pairs = numbered.join(nxt, ["_seq", *group])
-    return pairs.filter(F.col("b") != F.col(item)).select("client_id", F.col(item).alias("a"), "b")
+    numbered = assign_keys(sequences, ["client_id", "seq", "t", "id"], 0, "_seq")
+    nxt = numbered.select((F.col("_seq") - 1).alias("_seq"), "client_id", "seq",
+                          F.col("item").alias("b"))
+    pairs = numbered.join(nxt, ["_seq", "client_id", "seq"])
+    return pairs.filter(F.col("b") != F.col("item")).select(
+        "client_id", F.col("item").alias("a"), "b", "w")
 
 
 def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
@@ -101,22 +104,26 @@ def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
     """Top ``k`` proposed partners per client and shop product id from view and purchase
     transitions, with the transition count and lift; pairs already sharing a bundle of
     the client are left out since they need no proposal."""
+    # Views of one visitor on one day, and lines of one order, are the two kinds of
+    # sequence; both are numbered in one pass.
     views = events.filter((F.col("event_type") == "product_view")
                           & F.col("visitor_id").isNotNull() & (F.col("visitor_id") != "")) \
-        .select("client_id", F.lower("visitor_id").alias("visitor"),
-                F.to_date("event_time").alias("day"), "event_time", "event_id",
-                F.col("product_ids").alias("item"))
-    vt = _transitions(views, ["client_id", "visitor", "day"], ["event_time", "event_id"], "item") \
-        .withColumn("w", F.lit(1.0))
+        .select("client_id",
+                F.concat_ws("|", F.lit("v"), F.lower("visitor_id"),
+                            F.to_date("event_time").cast("string")).alias("seq"),
+                F.col("event_time").alias("t"), F.col("event_id").alias("id"),
+                F.col("product_ids").alias("item"), F.lit(1.0).alias("w"))
     bought = lines.join(orders.select("order_key", "client_id"), "order_key") \
-        .select("client_id", "order_key", "line_id", F.col("product_id").alias("item"))
-    pt = _transitions(bought, ["order_key"], ["line_id"], "item") \
-        .withColumn("w", F.lit(purchase_weight))
+        .select("client_id", F.concat_ws("|", F.lit("o"), F.col("order_key").cast("string"))
+                .alias("seq"), F.lit(None).cast("timestamp_ntz").alias("t"),
+                F.col("line_id").alias("id"), F.col("product_id").alias("item"),
+                F.lit(float(purchase_weight)).alias("w"))
     # Transitions count both ways: a partner works in either order.
-    both = vt.unionByName(pt)
+    both = _transitions(views.unionByName(bought))
     sym = both.unionByName(both.select("client_id", F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    pair = sym.groupBy("client_id", "a", "b").agg(F.sum("w").alias("weight"),
-                                                  F.count(F.lit(1)).alias("support"))
+    # The pair table feeds four aggregates and the scores, so it is written once.
+    pair = materialize(sym.groupBy("client_id", "a", "b").agg(
+        F.sum("w").alias("weight"), F.count(F.lit(1)).alias("support")), "affinity")
     out_w = pair.groupBy("client_id", "a").agg(F.sum("weight").alias("wa"))
     in_w = pair.groupBy("client_id", "b").agg(F.sum("weight").alias("wb"))
     total = pair.groupBy("client_id").agg(F.sum("weight").alias("wt"))
