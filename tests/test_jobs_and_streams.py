@@ -129,7 +129,9 @@ def test_order_ingest_stream_restarts_without_double_loading(spark, tmp_root):
 def test_other_jobs_write_their_next_tables(spark, tmp_root):
     from bundlelytics.plans import analytics as PA
     root = data_root("sf0.001")
-    out = lambda name: os.path.join(tmp_root, name)
+    def out(name):
+        return os.path.join(tmp_root, name)
+
     t = Tables(spark, root)
     assert PB.run_clone(spark, root, out("clone"))
     clones = PB.clone_bundles(spark, root).count()
@@ -224,3 +226,26 @@ def test_report_jobs_write_every_report(spark, tmp_root):
         assert written.exceptAll(getattr(PC, name)(spark, root)).count() == 0
     daily = spark.read.parquet(table_path(os.path.join(tmp_root, "exp"), "treatment_daily_report"))
     assert daily.exceptAll(PX.treatment_daily_report(spark, root)).count() == 0
+
+
+def test_exposure_stream_restarts_without_duplicates(spark, tmp_root):
+    from bundlelytics.params import DEFAULT_EXPERIMENT
+    root = data_root("sf0.01")
+    events = [r.asDict() for r in read_table(spark, root, "storefront_events")
+              .orderBy("received_at", "event_id").collect()]
+    landing = os.path.join(tmp_root, "landing")
+    os.makedirs(landing)
+    half = len(events) // 2
+    _write_events(events[:half], os.path.join(landing, "1.parquet"))
+    out, ck = os.path.join(tmp_root, "exposures"), os.path.join(tmp_root, "ck")
+    def src():
+        return stream_folder(spark, landing, SCHEMAS["storefront_events"])
+
+    run_to_end(J.start_experiment_exposures(src(), DEFAULT_EXPERIMENT, out, ck))
+    # The second half arrives after a stop, with the last rows of the first half again.
+    _write_events(events[half:] + events[half - 50:half], os.path.join(landing, "2.parquet"))
+    run_to_end(J.start_experiment_exposures(src(), DEFAULT_EXPERIMENT, out, ck))
+    got = spark.read.parquet(out)
+    want = PX.experiment_exposures(spark, root)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
