@@ -192,3 +192,13 @@ def test_seeding_colours_is_exact_and_idempotent(spark):
     assert got == {("Slate", False), ("Dune ", False), ("slate", True), ("Dune", True)}
     twice = M.seed_values(once.select("color"), ["Slate", "slate", "Dune"])
     assert twice.filter("is_new").count() == 0 and twice.count() == 4
+
+
+def test_one_hot_group_is_numbered_across_many_range_partitions(spark):
+    # Every row belongs to one visitor: numbering still spreads it over all ranges.
+    df = spark.range(0, 2000).select(F.lit("v").alias("visitor"), F.col("id").alias("t"))
+    ranged = df.repartitionByRange(8, "visitor", "t").withColumn("_p", F.spark_partition_id())
+    assert ranged.select("_p").distinct().count() > 1
+    keyed = assign_keys(df, ["visitor", "t"], 0, "seq", buckets=8)
+    rows = keyed.orderBy("t").collect()
+    assert [r.seq for r in rows] == list(range(1, 2001))
