@@ -139,3 +139,25 @@ def test_recommendation_run_shares_one_ranking(spark):
     for name, df in reports.items():
         alone = getattr(PC, name)(spark, root)
         assert df.exceptAll(alone).count() == 0 and alone.exceptAll(df).count() == 0
+
+
+def test_sample_invariants_of_recommendations_and_ingest(spark):
+    from pyspark.sql import functions as F
+
+    from bundlelytics.plans import catalog as PC
+    from bundlelytics.plans import ingest as PI
+    from bundlelytics.sources.tables import Tables
+    from reference import data_root
+    root = data_root("sf0.01")
+    ranks = PC.recommend_partners(spark, root)
+    assert ranks.filter((F.col("rank") < 1) | (F.col("rank") > 5)).count() == 0
+    assert ranks.groupBy("anchor_key").count().filter("count > 5").count() == 0
+    assert PC.affordable_partners(spark, root).filter("anchor_key = partner_key").count() == 0
+    every = PC.recommend_partners_all_configs(spark, root).filter("config_id = 11 AND feed_id = 101") \
+        .drop("config_id", "feed_id")
+    assert every.exceptAll(ranks).count() == 0 and ranks.exceptAll(every).count() == 0
+    t = Tables(spark, root)
+    plan = PI.plan_ingest(t, 1)
+    others = t.order_staging.filter("client_id <> 1")
+    assert plan.order_staging.exceptAll(others).count() == 0
+    assert others.exceptAll(plan.order_staging).count() == 0
