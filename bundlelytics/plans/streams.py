@@ -19,7 +19,7 @@ from ..streaming.tables import VersionedTable, run_to_end, stream_source
 def stream_product_view_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running product page views per client and shop product, after the whole log."""
     base = scratch_path(spark, "view-counts")
-    table = VersionedTable(spark, f"{base}/table", J.VIEW_COUNTS_SCHEMA)
+    table = J.view_count_log(spark, f"{base}/table")
     run_to_end(J.start_product_view_counts(stream_source(spark, root, "storefront_events"),
                                            table, f"{base}/checkpoint"))
     return table.read()

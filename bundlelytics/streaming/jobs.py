@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import arm_of, utc_instant, wall_clock
 from ..params import Experiment
-from .tables import VersionedTable
+from .tables import CountLog, VersionedTable
 
 LATENESS = "72 hours"
 
@@ -39,21 +39,26 @@ def unique_events(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 # --------------------------------------------------------------------------- view counts
 
-def _add_counts(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    delta = batch.groupBy("client_id", F.col("product_ids").alias("product_id")).agg(
+def _view_deltas(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("client_id", F.col("product_ids").alias("product_id")).agg(
         F.count(F.lit(1)).alias("views"))
-    return prev.unionByName(delta).groupBy("client_id", "product_id").agg(
-        F.sum("views").cast("bigint").alias("views"))
 
 
-def start_product_view_counts(events: DataFrame, table: VersionedTable, checkpoint: str,
+def view_count_log(spark, root: str, compact_every: int = 50) -> CountLog:
+    """The running view counts table of a streaming job, kept under ``root``."""
+    return CountLog(spark, root, ["client_id", "product_id"], VIEW_COUNTS_SCHEMA, "views",
+                    compact_every)
+
+
+def start_product_view_counts(events: DataFrame, table: CountLog, checkpoint: str,
                               lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
     """Running page views per client and shop product id, upserted into ``table``.
 
-    Each micro-batch adds the counts of its new events to the previous version."""
+    Each micro-batch appends the counts of its new (de-duplicated) events; the table's
+    value is the sum of its compacted base and the later batches."""
     views = unique_events(events.filter(F.col("event_type") == "product_view"), lateness) \
         .drop("_clock")
-    w = views.writeStream.foreachBatch(table.upsert_batch(_add_counts)) \
+    w = views.writeStream.foreachBatch(table.add_batch(_view_deltas)) \
         .option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 

@@ -1,4 +1,5 @@
-"""Versioned result tables for streaming upserts, and stream sources.
+"""Result tables for streaming upserts (versioned snapshots and count logs), and stream
+sources.
 
 Without a transactional table format, a streaming upsert writes each micro-batch's
 merged result as a new version folder ``v=<batch id>`` and then a one-line marker in
@@ -92,3 +93,62 @@ def run_to_end(query) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+class CountLog:
+    """Running counts kept as append-only deltas plus occasional compacted bases.
+
+    Batch ``b`` writes only the counts of its own new rows to ``deltas/batch=<b>`` (a
+    re-run overwrites the same folder), so a micro-batch costs what it adds, not the size
+    of the table. Every ``compact_every`` batches the current totals are written to
+    ``bases/upto=<b>``; a reader sums the latest base and the deltas after it."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType,
+                 value: str, compact_every: int = 50):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys, self.schema, self.value = keys, schema, value
+        self.compact_every = compact_every
+
+    def _part(self, folder: str, column: str) -> DataFrame | None:
+        with_part = T.StructType(self.schema.fields + [T.StructField(column, T.LongType())])
+        try:
+            return self.spark.read.schema(with_part).parquet(f"{self.root}/{folder}")
+        except AnalysisException:
+            return None
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Totals as of the batches below ``before`` (all batches when None)."""
+        parts = []
+        upto = -1
+        bases = self._part("bases", "upto")
+        if bases is not None:
+            if before is not None:
+                bases = bases.filter(F.col("upto") < before)
+            last = bases.agg(F.max("upto")).first()[0]
+            if last is not None:
+                upto = last
+                parts.append(bases.filter(F.col("upto") == upto).select(*self.schema.names))
+        deltas = self._part("deltas", "batch")
+        if deltas is not None:
+            deltas = deltas.filter(F.col("batch") > upto)
+            if before is not None:
+                deltas = deltas.filter(F.col("batch") < before)
+            parts.append(deltas.select(*self.schema.names))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+
+    def add_batch(self, delta: Callable[[DataFrame], DataFrame]):
+        """A ``foreachBatch`` function appending ``delta(batch)`` and compacting now and
+        then."""
+        def run(batch: DataFrame, batch_id: int) -> None:
+            delta(batch).select(*self.schema.names).write.mode("overwrite") \
+                .parquet(f"{self.root}/deltas/batch={batch_id}")
+            if batch_id > 0 and batch_id % self.compact_every == 0:
+                self.read(before=batch_id + 1).write.mode("overwrite") \
+                    .parquet(f"{self.root}/bases/upto={batch_id}")
+        return run

@@ -13,7 +13,7 @@ from bundlelytics.plans import ingest as PI
 from bundlelytics.sources.snapshots import is_committed
 from bundlelytics.sources.tables import SCHEMAS, Tables, read_table, table_path
 from bundlelytics.streaming import jobs as J
-from bundlelytics.streaming.tables import VersionedTable, run_to_end, stream_folder
+from bundlelytics.streaming.tables import run_to_end, stream_folder
 from reference import data_root
 
 
@@ -59,7 +59,8 @@ def test_view_counts_stream_restarts_without_double_counting(spark, tmp_root):
     third = len(events) // 3
     _write_events(events[:third], os.path.join(landing, "1.parquet"))
     _write_events(events[third:2 * third], os.path.join(landing, "2.parquet"))
-    table = VersionedTable(spark, os.path.join(tmp_root, "counts"), J.VIEW_COUNTS_SCHEMA)
+    # Compacting every second batch exercises bases and deltas together.
+    table = J.view_count_log(spark, os.path.join(tmp_root, "counts"), compact_every=2)
     ck = os.path.join(tmp_root, "ck")
     src = stream_folder(spark, landing, SCHEMAS["storefront_events"], max_files_per_trigger=1)
     run_to_end(J.start_product_view_counts(src, table, ck))
