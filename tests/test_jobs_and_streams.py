@@ -250,3 +250,26 @@ def test_exposure_stream_restarts_without_duplicates(spark, tmp_root):
     want = PX.experiment_exposures(spark, root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_reports_read_a_log_partitioned_by_client_and_day(spark, tmp_root):
+    import shutil
+    root = data_root("sf0.001")
+    part = os.path.join(tmp_root, "snapshot")
+    os.makedirs(part)
+    for name in SCHEMAS:
+        if name != "storefront_events":
+            shutil.copy(table_path(root, name), table_path(part, name))
+    from bundlelytics.plans import analytics as PA
+    PA.run_dedupe_storefront_events(spark, root, part)
+    text = _plan_text(PC.product_view_counts(spark, part))
+    assert "PartitionFilters: [isnotnull(client_id" in text and "(client_id" in text
+    for report in (PC.product_view_counts, PX.experiment_exposures, PX.treatment_daily_report):
+        a, b = report(spark, part), report(spark, root)
+        if report is PC.product_view_counts:
+            # The partitioned log holds each event once; the raw log counts repeats.
+            b = read_table(spark, root, "storefront_events").dropDuplicates(["event_id"]) \
+                .filter("client_id = 1 AND event_type = 'product_view'") \
+                .groupBy(F.col("product_ids").alias("product_id")).count() \
+                .withColumnRenamed("count", "views")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report.__name__
