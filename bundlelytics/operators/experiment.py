@@ -409,3 +409,51 @@ class ExperimentRun:
             F.lit(control_share * (1 - control_share)) / n.cast(T.DoubleType()))
         return counts.select("treatment", "control", share.alias("control_share"),
                              z.cast(T.DoubleType()).alias("z"))
+
+
+def bundle_uplift(events: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
+                  bundles: DataFrame, items: DataFrame, exp: Experiment) -> DataFrame:
+    """Per bundle of the config: how often visitors who were shown it bought one of its
+    products, against hold-out visitors who viewed one of its products' pages without
+    being shown bundles, and the difference of the two rates (the uplift).
+
+    Exposures are the experiment's product-page requests in the request window; a
+    purchase is an in-scope order of the same lower-cased visitor with a line of one of
+    the bundle's products in the experiment's feed."""
+    member_ids = items.join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi") \
+        .join(products.filter(F.col("feed_id") == exp.feed).select("product_key", "product_id"),
+              "product_key").select("bundle_id", "product_id").distinct()
+    req = events.filter(
+        (F.col("event_type") == "bundle_request") & (F.col("page_type") == exp.page_type)
+        & (F.col("client_id") == exp.client)
+        & F.col("visitor_id").isNotNull() & (F.col("visitor_id") != "")
+        & (F.col("event_time") >= wall_clock(exp.request_start))
+        & (F.col("event_time") < wall_clock(exp.request_end))
+    ).select(arm_of("visitor_id", exp.control_suffixes).alias("arm"),
+             F.lower("visitor_id").alias("visitor_id"), "product_ids", "bundle_ids")
+    shown = req.filter((F.col("arm") == "treatment") & (F.col("bundle_ids") != "")) \
+        .select("arm", "visitor_id", F.explode(F.split("bundle_ids", ",")).alias("b")) \
+        .select("arm", "visitor_id", F.trim("b").try_cast("bigint").alias("bundle_id")) \
+        .join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi")
+    held_out = req.filter((F.col("arm") == "control") & (F.col("bundle_ids") == "")) \
+        .join(member_ids, req.product_ids == member_ids.product_id) \
+        .select("arm", "visitor_id", "bundle_id")
+    exposed = shown.unionByName(held_out).distinct()
+    scoped = orders_in_scope(orders, exp).filter(F.col("visitor_id").isNotNull()
+                                                 & (F.col("visitor_id") != ""))
+    bought = lines.select("order_key", "product_id").join(
+        scoped.select("order_key", "visitor_id"), "order_key") \
+        .join(member_ids, "product_id").select("visitor_id", "bundle_id").distinct() \
+        .withColumn("bought", F.lit(1))
+    per = exposed.join(bought, ["visitor_id", "bundle_id"], "left").groupBy("bundle_id").agg(
+        F.count(F.when(F.col("arm") == "treatment", 1)).alias("treatment_visitors"),
+        F.count(F.when((F.col("arm") == "treatment") & F.col("bought").isNotNull(), 1))
+        .alias("treatment_buyers"),
+        F.count(F.when(F.col("arm") == "control", 1)).alias("control_visitors"),
+        F.count(F.when((F.col("arm") == "control") & F.col("bought").isNotNull(), 1))
+        .alias("control_buyers"))
+    t_rate = F.try_divide(F.col("treatment_buyers").cast("double"), F.col("treatment_visitors"))
+    c_rate = F.try_divide(F.col("control_buyers").cast("double"), F.col("control_visitors"))
+    return per.select("bundle_id", "treatment_visitors", "treatment_buyers", "control_visitors",
+                      "control_buyers", t_rate.alias("treatment_rate"),
+                      c_rate.alias("control_rate"), (t_rate - c_rate).alias("uplift"))

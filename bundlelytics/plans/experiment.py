@@ -141,3 +141,12 @@ def run_experiment_reports(spark: SparkSession, root: str, out_root: str,
     """Write every report of one experiment as ``<out_root>/<report>.parquet``."""
     for name, df in experiment_reports(spark, root, exp).items():
         write_table(df, out_root, name)
+
+
+def bundle_uplift(spark: SparkSession, root: str,
+                  exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per bundle: purchase rate of visitors shown it against hold-out visitors who
+    viewed its products, and the uplift."""
+    t = Tables(spark, root)
+    return X.bundle_uplift(t.storefront_events, t.shop_orders, t.shop_order_lines, t.products,
+                           t.bundles, t.bundle_items, exp)
