@@ -133,6 +133,9 @@ def experiment_reports(spark: SparkSession, root: str,
         "line_attribution_detail": run.detail,
         "prorated_discounts": run.prorated,
         "arm_split_check": run.arm_split_check(),
+        "bundle_uplift": X.bundle_uplift(run.tables.storefront_events, run.tables.shop_orders,
+                                         run.tables.shop_order_lines, run.tables.products,
+                                         run.tables.bundles, run.tables.bundle_items, exp),
     }
 
 
