@@ -53,10 +53,11 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, before[bounds]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII white space: their starts, ends, and the first word of each text
-    (one bound more than there are texts)."""
-    inside = (data != 32) & ((data < 9) | (data > 13))
+def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII white space, or runs of ``inside``: their starts, ends, and the
+    first word of each text (one bound more than there are texts)."""
+    if inside is None:
+        inside = (data != 32) & ((data < 9) | (data > 13))
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]
