@@ -22,7 +22,7 @@ from bundlelytics.llm import textarrays as ta
 WINDOW, STRIDE, STATES = 32, 16, 8
 #: Labelled texts to learn from, and the longest that are taken (bytes): both bound what the
 #: driver holds.
-SAMPLE, SAMPLE_BYTES = 6000, 20_000
+SAMPLE, SAMPLE_BYTES = 3000, 12_000
 #: Lengths in bytes of the word beginnings that count as evidence, and the table's size.
 BEGINNINGS, TABLE = (3, 4, 5, 6, 7, 8), 1 << 17
 #: A text at or above this score is toxic.
@@ -37,7 +37,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = (data >= 128) | ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57))
     starts, ends, text = ta.word_spans(data, bounds, inside)
     places = [ta.span_hashes(data, starts, np.minimum(starts + k, ends)) % np.uint64(TABLE) for k in BEGINNINGS]
-    return ta.span_hashes(data, starts, ends), np.stack(places, axis=1).astype(np.int64), text
+    return ta.span_hashes(data, starts, ends), np.stack([p.astype(np.int32) for p in places], axis=1), text
 
 
 def _evidence(toxic: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
@@ -65,7 +65,7 @@ class Evidence:
     @staticmethod
     def _texts(feature: np.ndarray, owner: np.ndarray, toxic: np.ndarray, n: int) -> np.ndarray:
         """In how many toxic and how many other texts each feature stands."""
-        pairs = np.unique(feature * len(toxic) + owner)
+        pairs = np.unique(feature.astype(np.int64) * len(toxic) + owner)
         feature, toxic = pairs // len(toxic), toxic[pairs % len(toxic)]
         return np.stack([np.bincount(feature, toxic, n), np.bincount(feature, 1 - toxic, n)])
 
