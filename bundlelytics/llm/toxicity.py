@@ -4,11 +4,12 @@ A text is read in overlapping windows of words. Each word enters as evidence fro
 labelled sample: how much more often the word itself, and the characters it begins with,
 stand in toxic texts than in others. A bidirectional gated recurrent network reads a window,
 attention pools its states, and a text scores as high as its worst window. The network is
-trained with numpy on the driver; Spark scores all texts.
+trained with numpy in one task, on a sample of bounded size; Spark scores all texts.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from bundlelytics.llm import textarrays as ta
 
 WINDOW, STRIDE, STATES = 32, 16, 8
 #: Labelled texts to learn from, and the longest that are taken (bytes): both bound what the
-#: driver holds.
+#: training task holds.
 SAMPLE, SAMPLE_BYTES = 3000, 12_000
 #: Lengths in bytes of the word beginnings that count as evidence, and the table's size.
 BEGINNINGS, TABLE = (3, 4, 5, 6, 7, 8), 1 << 17
@@ -167,11 +168,11 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str | None], toxic: list[int], rounds: int = 3, steps: int = 70):
         labels = np.array(toxic, np.float64)
-        word, places, text = _words(pa.array(texts, pa.string()))
-        everything = np.ones(len(labels), bool)
         self.usable = len(labels) > 0 and 0 < labels.mean() < 1
         if not self.usable:
             return
+        word, places, text = _words(pa.array(texts, pa.string()))
+        everything = np.ones(len(labels), bool)
         self.network = Network(len(BEGINNINGS) + 2)
         half = np.arange(len(labels)) % 2 == 0
         owner = np.repeat(half, np.diff(text))
@@ -227,9 +228,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     of ``doc_id``. Rows without a label are left out, a repeated id counts once."""
     usable = labels.filter(~is_held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = (docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES).select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").limit(SAMPLE).collect())
-    return ToxicityModel([r.text for r in rows], [r._toxic for r in rows])
+    sample = (docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES).select("doc_id", "text")
+              .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "_toxic"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r for batch in batches for r in zip(*batch.to_pydict().values())), key=lambda r: r[0])[:SAMPLE]
+        model = ToxicityModel([r[1] for r in rows], [r[2] for r in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    found = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else ToxicityModel([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
