@@ -174,7 +174,7 @@ class ToxicityModel:
         word, places, text = _words(pa.array(texts, pa.string()))
         everything = np.ones(len(labels), bool)
         self.network = Network(len(BEGINNINGS) + 2)
-        half = np.arange(len(labels)) % 2 == 0
+        half = np.random.default_rng(5).random(len(labels)) < 0.5
         owner = np.repeat(half, np.diff(text))
         inputs = np.where(owner[:, None], Evidence(word, places, text, labels, ~half)(word, places),
                           Evidence(word, places, text, labels, half)(word, places))
