@@ -285,8 +285,8 @@ def candidate_backlog(candidates: DataFrame, bundles: DataFrame, items: DataFram
 
 def stale_bundles(bundles: DataFrame, bundle_orders: DataFrame, orders: DataFrame,
                   configs: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:
-    """Active bundles with no tracked purchase by an order of the config's client in the
-    ``days`` before ``as_of``: candidates for deactivation, with the time of their last
+    """Active bundles that were neither created, refreshed nor bought (by an order of the
+    config's client) in the ``days`` before ``as_of``: candidates for deactivation, with the time of their last
     tracked purchase ever (NULL if never bought)."""
     owner = bundles.filter(F.col("status") == 1).select("bundle_id", "config_id", "last_action_at") \
         .join(configs.select("config_id", "client_id"), "config_id")
@@ -297,5 +297,6 @@ def stale_bundles(bundles: DataFrame, bundle_orders: DataFrame, orders: DataFram
         .groupBy("bundle_id").agg(F.max("ordered_at").alias("last_bought_at"))
     since = as_of - dt.timedelta(days=days)
     out = owner.join(bought, "bundle_id", "left") \
-        .filter(F.col("last_bought_at").isNull() | (F.col("last_bought_at") < wall_clock(since)))
+        .filter(F.col("last_bought_at").isNull() | (F.col("last_bought_at") < wall_clock(since))) \
+        .filter(F.col("last_action_at").isNull() | (F.col("last_action_at") < wall_clock(since)))
     return out.select("bundle_id", "config_id", "last_action_at", "last_bought_at")

@@ -405,8 +405,8 @@ class ExperimentRun:
             F.count(F.when(F.col("arm") == "control", 1)).alias("control"))
         n = F.col("treatment") + F.col("control")
         share = F.try_divide(F.col("control").cast(T.DoubleType()), n.cast(T.DoubleType()))
-        z = (share - F.lit(control_share)) / F.sqrt(
-            F.lit(control_share * (1 - control_share)) / n.cast(T.DoubleType()))
+        z = F.try_divide(share - F.lit(control_share), F.sqrt(
+            F.try_divide(F.lit(control_share * (1 - control_share)), n.cast(T.DoubleType()))))
         return counts.select("treatment", "control", share.alias("control_share"),
                              z.cast(T.DoubleType()).alias("z"))
 

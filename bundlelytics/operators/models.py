@@ -4,12 +4,9 @@
   rate of a rarely shown bundle is noisy, so it is shrunk towards a Beta prior whose
   parameters are fitted to the shop's bundle rates by the method of moments (empirical
   Bayes).
-* Partner affinity: an item-to-item "next item" model. Consecutive product views of a
-  visitor on one day and consecutive lines of one order are transitions ``a -> b``; the
-  affinity of b for anchor a is the lift of that transition over chance. Transitions
-  are linear in the number of events (no pairs of all items in a session or basket are
-  formed), consecutive rows are found through a global sequence number rather than a
-  per-visitor window, and proposals exclude partners already sharing a bundle.
+* Partner affinity: products viewed by one visitor on one day, or bought on one order,
+  belong together; the affinity of b for anchor a is the lift of their joint count over
+  chance. Proposals exclude partners already sharing a bundle.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from .keys import assign_keys
 
 
 # --------------------------------------------------------------------------- propensity
@@ -82,47 +78,49 @@ def bundle_purchase_propensity(events: DataFrame, bundle_orders: DataFrame, orde
 
 # --------------------------------------------------------------------------- affinity
 
-def _transitions(sequences: DataFrame) -> DataFrame:
-    """``(client_id, a, b, w)`` for each consecutive pair of distinct items within a
-    sequence ``(client_id, seq)`` ordered by ``(t, id)``.
+#: Items of one visitor-day or order that are paired in one task; larger ones are dealt out.
+PAIRED_ITEMS = 1000
 
-    Rows get a global sequence number in that order from range partitions (see
-    :func:`assign_keys`), and each row is joined to the row numbered one higher in the
-    same sequence. A busy visitor or a huge order is thereby spread over many range
-    partitions instead of being ordered in one task, and the join key is unique."""
-    numbered = assign_keys(sequences, ["client_id", "seq", "t", "id"], 0, "_seq")
-    nxt = numbered.select((F.col("_seq") - 1).alias("_seq"), "client_id", "seq",
-                          F.col("item").alias("b"))
-    pairs = numbered.join(nxt, ["_seq", "client_id", "seq"])
-    return pairs.filter(F.col("b") != F.col("item")).select(
-        "client_id", F.col("item").alias("a"), "b", "w")
+
+def _together(sequences: DataFrame, min_support: int) -> DataFrame:
+    """``(client_id, a, b, w)`` for every ordered pair of distinct items of each sequence
+    ``(client_id, seq)``, whatever the order and number of its rows.
+
+    Items in fewer than ``min_support`` sequences can't reach that support in a pair and
+    are dropped first. One side of the self-join is dealt into buckets by the size of the
+    sequence and the other repeated for each, so a huge order is spread over tasks."""
+    rows = sequences.filter(F.col("item").isNotNull()).distinct()
+    often = rows.groupBy("client_id", "item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_support).drop("n")
+    rows = rows.join(often, ["client_id", "item"], "left_semi")
+    sizes = rows.groupBy("client_id", "seq").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rows = rows.join(sizes, ["client_id", "seq"]).withColumn("buckets", F.ceil(F.col("n") / PAIRED_ITEMS).cast("int"))
+    left = rows.select("client_id", "seq", F.col("item").alias("a"), "w", F.pmod(F.hash("item"), F.col("buckets")).alias("bucket"))
+    right = rows.select("client_id", "seq", F.col("item").alias("b"),
+                        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+    return left.join(right, ["client_id", "seq", "bucket"]).filter("a <> b").select("client_id", "a", "b", "w")
 
 
 def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
                      products: DataFrame, bundles: DataFrame, items: DataFrame,
                      k: int = 5, min_support: int = 2, purchase_weight: float = 3.0) -> DataFrame:
-    """Top ``k`` proposed partners per client and shop product id from view and purchase
-    transitions, with the transition count and lift; pairs already sharing a bundle of
+    """Top ``k`` proposed partners per client and shop product id from joint views and
+    purchases, with their weighted count and lift; pairs already sharing a bundle of
     the client are left out since they need no proposal."""
     # Views of one visitor on one day, and lines of one order, are the two kinds of
-    # sequence; both are numbered in one pass.
+    # sequence.
     views = events.filter((F.col("event_type") == "product_view")
                           & F.col("visitor_id").isNotNull() & (F.col("visitor_id") != "")) \
         .select("client_id",
                 F.concat_ws("|", F.lit("v"), F.lower("visitor_id"),
                             F.to_date("event_time").cast("string")).alias("seq"),
-                F.col("event_time").alias("t"), F.col("event_id").alias("id"),
                 F.col("product_ids").alias("item"), F.lit(1.0).alias("w"))
     bought = lines.join(orders.select("order_key", "client_id"), "order_key") \
         .select("client_id", F.concat_ws("|", F.lit("o"), F.col("order_key").cast("string"))
-                .alias("seq"), F.lit(None).cast("timestamp_ntz").alias("t"),
-                F.col("line_id").alias("id"), F.col("product_id").alias("item"),
+                .alias("seq"), F.col("product_id").alias("item"),
                 F.lit(float(purchase_weight)).alias("w"))
-    # Transitions count both ways: a partner works in either order.
-    both = _transitions(views.unionByName(bought))
-    sym = both.unionByName(both.select("client_id", F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    both = _together(views.unionByName(bought), min_support)
     # The pair table feeds four aggregates and the scores, so it is written once.
-    pair = materialize(sym.groupBy("client_id", "a", "b").agg(
+    pair = materialize(both.groupBy("client_id", "a", "b").agg(
         F.sum("w").alias("weight"), F.count(F.lit(1)).alias("support")), "affinity")
     out_w = pair.groupBy("client_id", "a").agg(F.sum("weight").alias("wa"))
     in_w = pair.groupBy("client_id", "b").agg(F.sum("weight").alias("wb"))

@@ -11,4 +11,5 @@ WITH owner AS (
 )
 SELECT w.bundle_id, w.config_id, w.last_action_at, b.last_bought_at
 FROM owner w LEFT JOIN bought b ON b.bundle_id = w.bundle_id
-WHERE b.last_bought_at IS NULL OR b.last_bought_at < TIMESTAMP '2026-07-01' - INTERVAL 90 DAY
+WHERE (b.last_bought_at IS NULL OR b.last_bought_at < TIMESTAMP '2026-07-01' - INTERVAL 90 DAY)
+  AND (w.last_action_at IS NULL OR w.last_action_at < TIMESTAMP '2026-07-01' - INTERVAL 90 DAY)

@@ -141,7 +141,7 @@ def test_propensity_matches_brute_force(spark):
     assert abs(got[5].propensity - (1 + m * strength) / (2 + strength)) < 1e-9
 
 
-def test_affinity_transitions_match_brute_force(spark):
+def test_affinity_counts_all_pairs_of_a_visitor_day(spark):
     t0 = dt.datetime(2026, 3, 1, 10)
     seq = {"v1": ["a", "b", "a", "c"], "v2": ["a", "b"], "v3": ["b", "c"]}
     events, i = [], 0
@@ -156,10 +156,9 @@ def test_affinity_transitions_match_brute_force(spark):
         t.bundle_items, k=5, min_support=1).collect()}
     pairs = Counter()
     for items in seq.values():
-        for x, y in zip(items, items[1:]):
-            if x != y:
+        for x in set(items):
+            for y in set(items) - {x}:
                 pairs[(x, y)] += 1
-                pairs[(y, x)] += 1
     out, inn, total = Counter(), Counter(), sum(pairs.values())
     for (x, y), n in pairs.items():
         out[x] += n
@@ -169,6 +168,16 @@ def test_affinity_transitions_match_brute_force(spark):
         assert abs(got[(x, y)].lift - n * total / (out[x] * inn[y])) < 1e-9
 
 
+def test_affinity_finds_products_that_are_not_neighbours_on_an_order(spark, monkeypatch):
+    monkeypatch.setattr(MO, "PAIRED_ITEMS", 2)  # orders of three are dealt out
+    orders = [dict(order_key=k, client_id=1) for k in range(3)]
+    lines = [dict(line_id=3 * k + j, order_key=k, product_id=p) for k in range(3) for j, p in enumerate("abc")]
+    t = tables(spark, shop_orders=orders, shop_order_lines=lines)
+    rows = MO.partner_affinity(t.storefront_events, t.shop_order_lines, t.shop_orders, t.products, t.bundles,
+                               t.bundle_items, min_support=3, purchase_weight=1.0).collect()
+    assert {(r.product_id, r.partner_id): r.transitions for r in rows} == {(x, y): 3 for x in "abc" for y in "abc" if x != y}
+
+
 def test_frequent_itemsets_grow_only_from_frequent_subsets(spark):
     root = data_root("sf0.001")
     sets = PA.mine_frequent_itemsets(spark, root, min_support=2).collect()
@@ -188,6 +197,6 @@ def test_components_converge_fast_on_a_long_chain(spark):
              for b in range(n)]
     items = [dict(bundle_id=b, product_key=k) for b in range(n) for k in (b + 10, b + 11)]
     t = tables(spark, bundles=heads, bundle_items=items)
-    rows = MI.bundle_components(t.bundles, t.bundle_items, max_rounds=14).collect()
+    rows = MI.bundle_components(t.bundles, t.bundle_items).collect()
     assert len(rows) == n + 1
     assert {(r.component, r.size) for r in rows} == {(10, n + 1)}
