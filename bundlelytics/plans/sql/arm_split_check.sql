@@ -1,113 +1,4 @@
-WITH o AS (
-  SELECT order_key, client_order_id, ordered_at, discount, lower(visitor_id) AS visitor,
-         CASE WHEN visitor_id IS NULL THEN NULL WHEN right(lower(visitor_id), 1) IN ('7', '8', '9', 'f') THEN 'control' ELSE 'treatment' END AS arm
-  FROM shop_orders
-  WHERE client_id = 1 AND lower(status) IN ('complete', 'processing')
-    AND ordered_at >= TIMESTAMP '2026-03-01' AND ordered_at < TIMESTAMP '2026-04-01'
-), req AS (
-  SELECT CASE WHEN visitor_id IS NULL THEN NULL WHEN right(lower(visitor_id), 1) IN ('7', '8', '9', 'f') THEN 'control' ELSE 'treatment' END AS arm, lower(visitor_id) AS visitor_id,
-         product_ids, bundle_ids, event_time
-  FROM storefront_events
-  WHERE event_type = 'bundle_request' AND page_type = 'catalog_product_view' AND client_id = 1
-    AND visitor_id IS NOT NULL AND visitor_id <> ''
-    AND event_time >= TIMESTAMP '2026-02-22' AND event_time < TIMESTAMP '2026-04-01'
-), expo AS (
-  SELECT DISTINCT arm, visitor_id, product_ids, event_time FROM req
-  WHERE (arm = 'treatment' AND bundle_ids IS NOT NULL AND bundle_ids <> '')
-     OR (arm = 'control' AND bundle_ids = '')
-), cb AS (SELECT bundle_id FROM bundles WHERE config_id = 11
-), in_cb AS (SELECT DISTINCT product_key FROM bundle_items WHERE bundle_id IN (SELECT bundle_id FROM cb)
-), elig AS (
-  SELECT DISTINCT 'treatment' AS arm, product_id FROM products
-  WHERE client_id = 1 AND lower(product_type) = 'simple' AND product_key IN (SELECT product_key FROM in_cb)
-  UNION
-  SELECT DISTINCT 'control', product_id FROM products
-  WHERE client_id = 1 AND feed_id = 101 AND lower(product_type) = 'simple'
-    AND product_key IN (SELECT product_key FROM in_cb)
-), att AS (
-  SELECT o.arm, l.line_id, l.order_key, o.client_order_id, o.ordered_at, l.price, l.quantity,
-         CAST(l.price * l.quantity AS DECIMAL(18,4)) AS total
-  FROM shop_order_lines l JOIN o ON o.order_key = l.order_key
-  WHERE o.arm IS NOT NULL AND contains(lower(l.product_name), 'lumora')
-    AND EXISTS (SELECT 1 FROM elig e WHERE e.arm = o.arm AND e.product_id = l.product_id)
-    AND EXISTS (SELECT 1 FROM expo x WHERE x.arm = o.arm AND x.visitor_id = o.visitor
-                AND x.product_ids = l.product_id)
-), bl AS (
-  SELECT DISTINCT l.line_id, t.bundle_id, l.order_key, o.client_order_id, o.ordered_at, l.price
-  FROM shop_order_lines l JOIN o ON o.order_key = l.order_key
-  JOIN (SELECT DISTINCT client_order_id, bundle_id FROM bundle_orders
-        WHERE bundle_id IN (SELECT bundle_id FROM cb)) t ON t.client_order_id = o.client_order_id
-  WHERE contains(lower(l.product_name), 'lumora')
-    AND EXISTS (SELECT 1 FROM bundle_items i JOIN products p ON p.product_key = i.product_key
-                WHERE i.bundle_id = t.bundle_id AND p.feed_id = 101 AND p.product_id = l.product_id)
-), mg AS (
-  SELECT line_id, order_key, client_order_id, ordered_at, price, quantity, total, 'attributed' AS source
-  FROM att WHERE arm = 'treatment'
-  UNION ALL
-  SELECT line_id, order_key, client_order_id, ordered_at, price, 1, CAST(price AS DECIMAL(18,4)), 'bundle'
-  FROM bl WHERE line_id NOT IN (SELECT line_id FROM att WHERE arm = 'treatment')
-), boa AS (
-  SELECT order_key, CAST(SUM(price) AS DECIMAL(18,4)) AS bundle_amount FROM bl GROUP BY order_key
-), core AS (
-  SELECT c.order_key, c.bundle_id, c.line_id, l.price
-  FROM (SELECT order_key, bundle_id, MIN(line_id) AS line_id FROM bl GROUP BY order_key, bundle_id) c
-  JOIN shop_order_lines l ON l.line_id = c.line_id
-), ao AS (
-  SELECT DISTINCT 'treatment' AS arm, order_key FROM mg
-  UNION SELECT DISTINCT 'control', order_key FROM att WHERE arm = 'control'
-), bk AS (
-  SELECT ao.arm, ao.order_key,
-         CAST(COALESCE((SELECT SUM(l.price * l.quantity) FROM shop_order_lines l
-                        WHERE l.order_key = ao.order_key), 0) AS DECIMAL(18,4)) AS basket
-  FROM ao
-), bd AS (
-  SELECT client_order_id, SUM(COALESCE(discount, 0)) AS d FROM bundle_orders
-  WHERE bundle_id IN (SELECT bundle_id FROM cb) GROUP BY client_order_id
-), sp0 AS (
-  SELECT bk.arm, bk.order_key, bk.basket,
-         CAST(abs(COALESCE(so.discount, 0)) AS DECIMAL(18,4)) AS total_discount,
-         CAST(COALESCE(bd.d, 0) AS DECIMAL(18,4)) AS bundle_discount
-  FROM bk JOIN shop_orders so ON so.order_key = bk.order_key
-  LEFT JOIN bd ON bd.client_order_id = so.client_order_id
-), sp1 AS (
-  SELECT *, CASE WHEN arm = 'treatment' THEN total_discount - bundle_discount ELSE total_discount END
-              AS other_discount
-  FROM sp0
-), sp AS (
-  -- pct = other / basket * 100 rounded half away from zero to 4 places, in scaled integers
-  SELECT arm, order_key, basket, total_discount, bundle_discount, other_discount,
-         CASE WHEN basket = 0 THEN CAST(0 AS DECIMAL(12,4)) ELSE CAST(
-           CAST(sign(other_discount) * sign(basket)
-                * ((2 * abs(CAST(other_discount * 10000 AS HUGEINT)) * 1000000 + abs(CAST(basket * 10000 AS HUGEINT)))
-                   // (2 * abs(CAST(basket * 10000 AS HUGEINT)))) AS DECIMAL(38,0))
-           * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(12,4)) END AS pct
-  FROM sp1
-), am AS (
-  SELECT 'treatment' AS arm, order_key, SUM(total) AS a FROM mg GROUP BY order_key
-  UNION ALL
-  SELECT 'control', order_key, SUM(total) FROM att WHERE arm = 'control' GROUP BY order_key
-), pr AS (
-  SELECT sp.arm, sp.order_key, CAST(COALESCE(am.a, 0) AS DECIMAL(18,4)) AS attributed_amount,
-         CAST(CASE WHEN sp.arm = 'treatment' THEN sp.bundle_discount ELSE 0 END AS DECIMAL(18,4)) AS bundle_discount,
-         CASE WHEN sp.pct > 0 THEN CAST(
-           CAST(sign(COALESCE(am.a, 0))
-                * ((2 * abs(CAST(COALESCE(am.a, 0) * 10000 AS HUGEINT)) * CAST(sp.pct * 10000 AS HUGEINT) + 1000000)
-                   // 2000000) AS DECIMAL(38,0))
-           * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(18,4))
-         ELSE CAST(0 AS DECIMAL(18,4)) END AS other_discount
-  FROM sp LEFT JOIN am ON am.arm = sp.arm AND am.order_key = sp.order_key
-), det AS (
-  SELECT mg.line_id, mg.order_key, mg.total,
-         COALESCE(CAST(b.bundle_id AS VARCHAR), '-') AS bundle_id,
-         CASE WHEN c.line_id IS NOT NULL THEN 'Yes' ELSE '-' END AS is_core,
-         CAST(CASE WHEN c.line_id IS NOT NULL THEN c.price ELSE 0 END AS DECIMAL(12,4)) AS core_price
-  FROM mg
-  LEFT JOIN (SELECT DISTINCT line_id, bundle_id FROM bl) b ON b.line_id = mg.line_id
-  LEFT JOIN core c ON c.order_key = mg.order_key AND c.bundle_id = b.bundle_id AND c.line_id = mg.line_id
-), daily AS (
-  SELECT pr.*, CAST(so.ordered_at + INTERVAL 1 HOUR AS DATE) AS day
-  FROM pr JOIN shop_orders so ON so.order_key = pr.order_key
-)
+-- Continues experiment_tables.inc
 , v AS (SELECT arm, COUNT(DISTINCT visitor_id) AS n FROM expo GROUP BY arm)
 , c AS (SELECT COALESCE((SELECT n FROM v WHERE arm = 'treatment'), 0) AS treatment,
                COALESCE((SELECT n FROM v WHERE arm = 'control'), 0) AS control)
