@@ -2,7 +2,7 @@
 
 Texts are read in chunks. Workers cut a chunk into words and list each distinct word once;
 Spark's higher-order functions then fold the ranked merges over the bytes of these words,
-looking ranks up in a literal map, and join the bytes of the found tokens again. Last, the
+looking ranks up in a literal table, and join the bytes of the found tokens again. Last, the
 chunk's texts are put together from their words. Nothing is shuffled, and a chunk's size
 bounds the memory whatever the corpus holds.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,9 +24,11 @@ from bundlelytics.llm import wordcodes
 
 #: Bytes of text whose words are listed together, about; a longer text is a chunk of its own.
 CHUNK_BYTES = 24 << 20
-#: Maps that the ranks are dealt out to, so that a lookup reads a few entries only.
-BUCKETS = 1 << 14
-CHUNK = "words array<binary>, ids array<bigint>, sizes array<int>, places binary"
+#: Bits of a token id in the numbers that the merges work on; 27 are left for a place in a word.
+ID_BITS = 18
+PLACE_MASK = (1 << 63 - ID_BITS) - (1 << ID_BITS)
+NO_UNION = ((1 << ID_BITS) - 1) << 63 - ID_BITS
+CHUNK = "words array<array<smallint>>, ids array<bigint>, sizes array<int>, places binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,39 +42,74 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def word_token_ids(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of a word (binary): the ranked merges, lowest rank and leftmost first.
+def pair_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
+    """Which tokens unite to a third, as two lists in which a pair is found without a search.
 
-    Bytes are held as pairs of hexadecimal digits, in which tokens are joined like text. The
-    state of the fold is the list of parts and, for each, the rank of its union with the
-    next part; a merge changes three of these and copies the rest."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+    The entry of the pair ``(left, right)`` is in the second list at the place that the first
+    one gives for ``left``, plus ``right``; it holds ``left`` and, in its lower bits, the rank
+    of the union. Free entries hold -1."""
+    unions: dict[int, list[tuple[int, int]]] = {}
     for token, rank in ranks.items():
-        digits = token.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % BUCKETS][digits] = rank
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-    rank = lambda digits: F.try_element_at(F.get(table, (F.crc32(digits) % BUCKETS).cast("int")), digits)
-    union = lambda parts, i: F.when((i >= 0) & (i < F.size(parts) - 1), rank(F.concat(F.get(parts, i), F.get(parts, i + 1))))
-
-    def merge(state: Column, _: Column) -> Column:
-        parts, unions = state["parts"], state["unions"]
-
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                unions.setdefault(left, []).append((right, rank))
+    width = max(ranks.values()) + 1
+    entries = np.full(8 * sum(map(len, unions.values())) + 2 * width, -1)
+    places, rng = [0] * width, np.random.default_rng(1)
+    for left in sorted(unions, key=lambda x: -len(unions[x])):
+        right, rank = np.array(unions[left]).T
+        place = 0
+        while (entries[place + right] >= 0).any():
+            place = int(rng.integers(len(entries) - width))
+        places[left] = place
+        entries[place + right] = (left << ID_BITS) + rank
+    return places, entries.tolist()
+
+
+def word_token_ids(words: Column, ranks: dict[bytes, int]) -> Column:
+    """The token ids of each of ``words``, which are arrays of bytes (0 to 255): the ranked
+    merges, lowest rank and leftmost first.
+
+    The state of the fold is one number for each part of the word: the rank of its union with
+    the next part, its place, and its own id, from the highest bits to the lowest. The least
+    number is thus the next merge, and the rank of a union is the id of the new part."""
+    places, entries = pair_table(ranks)
+    single = [ranks[bytes([b])] for b in range(256)]
+    tables = F.from_json(F.lit(json.dumps({"places": places, "entries": entries, "single": single})),
+                         "places array<int>, entries array<bigint>, single array<bigint>")
+    return _with(tables, lambda t: F.transform(words, lambda word: _merged(word, t["places"], t["entries"], t["single"])))
+
+
+def _merged(word: Column, places: Column, entries: Column, single: Column) -> Column:
+    """The fold over one word, with the tables of :func:`pair_table` and the ids of single bytes."""
+    mask, none = F.lit((1 << ID_BITS) - 1).cast("bigint"), F.lit(NO_UNION).cast("bigint")
+    own = lambda part: part.bitwiseAND(mask)
+
+    def union(left: Column, right: Column) -> Column:
+        """The rank of two ids' union in the highest bits; :data:`NO_UNION` if there is none."""
+        entry = F.get(entries, F.get(places, left.cast("int")) + right.cast("int"))
+        return _with(entry, lambda e: F.when(F.shiftright(e, ID_BITS) == left, F.shiftleft(e.bitwiseAND(mask), 63 - ID_BITS)).otherwise(none))
+
+    def merge(parts: Column, _: Column) -> Column:
         def at(place: Column) -> Column:  # place from 1
-            joined = F.concat(F.slice(parts, 1, place - 1), F.array(F.concat(F.get(parts, place - 1), F.get(parts, place))),
-                              F.slice(parts, place + 2, F.size(parts)))
-            return _with(joined, lambda new: F.struct(new.alias("parts"), F.concat(
-                F.slice(unions, 1, F.greatest(place - 2, F.lit(0))),
-                F.slice(F.array(union(new, place - 2), union(new, place - 1)), F.when(place > 1, 1).otherwise(2), F.lit(2)),
-                F.slice(unions, place + 2, F.size(unions))).alias("unions")))
+            least = F.get(parts, place - 1)
+            new = F.shiftright(least, 63 - ID_BITS)
+            spot = least.bitwiseAND(F.lit(PLACE_MASK).cast("bigint"))
+            after = F.when(place + 1 < F.size(parts), union(new, own(F.get(parts, place + 1)))).otherwise(none)
+            merged = F.array(after + spot + new)
+            before = lambda p: F.array(union(own(p), new) + p.bitwiseAND(F.lit(PLACE_MASK | ((1 << ID_BITS) - 1)).cast("bigint")))
+            rest = F.slice(parts, place + 2, F.size(parts))
+            return F.when(place == 1, F.concat(merged, rest)).otherwise(
+                F.concat(F.slice(parts, F.lit(1), place - 2), before(F.get(parts, place - 2)), merged, rest))
 
-        least = F.array_min(unions)
-        return F.when(least.isNull(), state).otherwise(_with(F.array_position(unions, least).cast("int"), at))
+        least = F.array_min(parts)
+        return F.when(least >= none, parts).otherwise(_with(F.array_position(parts, least).cast("int"), at))
 
-    digits = F.hex(word)
-    single = F.transform(F.sequence(F.lit(0), F.octet_length(word) - 1), lambda i: F.substring(digits, 2 * i + 1, F.lit(2)))
-    start = _with(single, lambda parts: F.struct(parts.alias("parts"), F.transform(parts, lambda _, i: union(parts, i)).alias("unions")))
-    folded = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda state: F.transform(state["parts"], rank))
-    return F.when(rank(digits).isNotNull(), F.array(rank(digits))).otherwise(folded)
+    ids = F.transform(word, lambda b: F.get(single, b.cast("int")))
+    start = _with(ids, lambda x: F.transform(x, lambda p, i: p + F.shiftleft(i.cast("bigint"), ID_BITS)
+                                             + F.when(i + 1 < F.size(x), union(p, F.get(x, i + 1))).otherwise(none)))
+    return F.aggregate(F.slice(word, 2, F.size(word)), start, merge, lambda parts: F.transform(parts, lambda p: own(p).cast("int")))
 
 
 def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -89,9 +125,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as places in a list of their distinct words, one row a chunk."""
 
     def row() -> pa.RecordBatch:
-        values = [words, np.concatenate(ids), np.concatenate(sizes), np.concatenate(places).astype(np.int32).tobytes()]
-        kinds = [pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=["words", "ids", "sizes", "places"])
+        ends = np.cumsum([0, *map(len, words)])
+        symbols = np.frombuffer(b"".join(words), np.uint8).astype(np.int16)
+        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(symbols))
+        values = [np.concatenate(ids), np.concatenate(sizes), np.concatenate(places).astype(np.int32).tobytes()]
+        kinds = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed),
+                                           *(pa.array([v], k) for v, k in zip(values, kinds))], names=["words", "ids", "sizes", "places"])
 
     known, at, words, ids, sizes, places, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], [], [], [], 0
     for batch in batches:
@@ -147,7 +187,7 @@ def encoded_words(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
     A null text is empty and has no words. Repeated ids keep a text each. Further columns of
     ``docs`` are left out."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    tokens = rows.mapInArrow(_chunks, CHUNK).withColumn("tokens", F.transform("words", lambda w: word_token_ids(w, ranks)))
+    tokens = rows.mapInArrow(_chunks, CHUNK).withColumn("tokens", word_token_ids(F.col("words"), ranks))
     return tokens.withColumn("decoded", F.transform("tokens", lambda t: token_bytes(t, ranks)))
 
 
