@@ -6,7 +6,9 @@ stand next to each other. Documents with the first :data:`LEAST_DEPTH` hashes in
 a region. First every document is compared with the smallest id that shares most regions
 with it, which joins groups of copies as stars; what is still apart in a region is then
 compared with its neighbours in the order, those with the longest common prefix first, so
-that the depth adapts to how crowded a region is. All links are confirmed on the full sets.
+that the depth adapts to how crowded a region is. Neighbours whose minimum hashes show that
+they can't be similar, such as documents with one passage in common, are passed over. All
+links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ TREES, DEPTH, LEAST_DEPTH = 16, 8, 3
 LEAST_TREES = 2
 #: Neighbours in the order that a document of another component is compared with. Regions up
 #: to this size are compared in full.
-NEIGHBOURS = 64
+NEIGHBOURS = 256
+#: Neighbours agree in at least this many of the trees' 128 hashes: with a similarity of 0.8,
+#: fewer do in about one pair of a million.
+LEAST_EQUAL = 77
 #: Regions with more documents than this are told apart by all hashes of the tree.
 CROWDED = 20_000
 
@@ -66,18 +71,21 @@ def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, two sums that tell sets apart, and the minimum hashes."""
+    """``id``, ``n_shingles``, two sums that tell sets apart, the minimum hashes, and the last
+    byte of each as a ``sketch``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(s), s.sum(dtype=np.uint64), ta.mix(s + np.uint64(1)).sum(dtype=np.uint64), minimum_hashes(s).tobytes() if len(s) else None)
                     for s in shingle_sets(batch.column(1), words)]
             n, one, two, hashes = zip(*rows) if rows else ((), (), (), ())
+            sketches = [h and h[3::4] for h in hashes]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (one, two)),
-                 pa.array(hashes, pa.binary())], names=["id", "n_shingles", "one", "two", "hashes"])
+                 pa.array(hashes, pa.binary()), pa.array(sketches, pa.binary())],
+                names=["id", "n_shingles", "one", "two", "hashes", "sketch"])
 
-    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, one bigint, two bigint, hashes binary")
+    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, one bigint, two bigint, hashes binary, sketch binary")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -110,28 +118,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _neighbours(rows: DataFrame) -> DataFrame:
     """Pairs of documents in one region but different components, among neighbours in the
-    order of their hashes and with sets of similar size."""
+    order of their hashes, with sets of similar size and sketches that mostly agree."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             columns = [batch.column(c).to_numpy() for c in ("region", "id", "component", "n_shingles")]
+            columns.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TREES * DEPTH))
             if last is not None:
                 columns = [np.concatenate(x) for x in zip(last, columns)]
             old = 0 if last is None else len(last[0])
-            region, node, component, n = columns
+            region, node, component, n, sketch = columns
             for k in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
                 near = region[k:] == region[:-k]
                 near[:max(0, old - k)] = False  # pairs that the batch before has given
                 if not near.any():
                     break
                 near &= (component[k:] != component[:-k]) & (10 * np.minimum(n[k:], n[:-k]) >= 8 * np.maximum(n[k:], n[:-k]))
-                x, y = node[k:][near], node[:-k][near]
+                at = np.flatnonzero(near)
+                at = at[(sketch[at + k] == sketch[at]).sum(axis=1) >= LEAST_EQUAL]
+                x, y = node[at + k], node[at]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
             last = [x[-NEIGHBOURS:] for x in columns]
 
     ordered = rows.repartition("region").sortWithinPartitions("region", "prefix", "id")
-    return ordered.select("region", "id", "component", "n_shingles").mapInArrow(pair, "a bigint, b bigint")
+    return ordered.select("region", "id", "component", "n_shingles", "sketch").mapInArrow(pair, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,7 +157,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     signed = materialize(_signatures(docs, words), "signatures")
     same = ["n_shingles", "one", "two"]
     classes = materialize(signed.filter("n_shingles > 0 and id is not null").groupBy(*same)
-                          .agg(F.min("id").alias("first"), F.max("hashes").alias("hashes")), "equal-sets")
+                          .agg(F.min("id").alias("first"), F.max("hashes").alias("hashes"), F.max("sketch").alias("sketch")), "equal-sets")
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     prefix = F.substring(F.col("hashes"), F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
@@ -167,12 +178,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     mixed = joined.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region")
     apart = (joined.join(mixed, "region", "left_semi")
              .withColumn("region", F.when(F.col("size") > CROWDED, key(DEPTH)).otherwise(F.col("region"))))
-    pairs = _neighbours(apart).groupBy("a", "b").count().filter(F.col("count") >= LEAST_TREES)
+    sketches = classes.select(F.col("first").alias("id"), "sketch")
+    pairs = _neighbours(apart.join(sketches, "id")).groupBy("a", "b").count().filter(F.col("count") >= LEAST_TREES)
     links = links.union(materialize(_confirmed(pairs.drop("count"), sets, percent), "near-links"))
 
     components = connected_components(links).withColumnRenamed("node", "first")
-    named = classes.drop("hashes").join(components, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
-    found = signed.drop("hashes").join(named, same, "left")
+    named = classes.drop("hashes", "sketch").join(components, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
+    found = signed.drop("hashes", "sketch").join(named, same, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
