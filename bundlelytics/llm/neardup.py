@@ -32,8 +32,8 @@ LEAST_TREES = 2
 #: to this size are compared in full.
 NEIGHBOURS = 256
 #: Neighbours agree in at least this many of the trees' 128 hashes: with a similarity of 0.8,
-#: fewer do in about one pair of a million.
-LEAST_EQUAL = 77
+#: fewer do in about one pair of twenty thousand.
+LEAST_EQUAL = 84
 #: Regions with more documents than this are told apart by all hashes of the tree.
 CROWDED = 20_000
 
