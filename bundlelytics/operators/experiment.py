@@ -28,6 +28,8 @@ from ..session import materialize
 from ..sources.tables import MONEY, WIDE_MONEY, Tables
 
 ARMS = ("treatment", "control")
+#: Wide enough for a large discount on a tiny basket, and still exact when prorating.
+PERCENT = "decimal(15,4)"
 
 
 def _zero() -> F.Column:
@@ -200,7 +202,8 @@ def split_discounts(orders: DataFrame, baskets: DataFrame, bundle_orders: DataFr
     """Split each attributed order's discount into the bundle part and the rest.
 
     The rest is also expressed as a percentage of the basket, rounded half up to four
-    places as the report stores it; an empty basket gives 0."""
+    places as the report stores it; an empty basket gives 0, and a percentage too large for
+    :data:`PERCENT` is an error."""
     bundle_disc = bundle_orders.join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi") \
         .groupBy("client_order_id").agg(F.sum(_wide(F.col("discount"))).alias("bundle_discount"))
     o = orders.select("order_key", "client_order_id", "discount")
@@ -208,12 +211,11 @@ def split_discounts(orders: DataFrame, baskets: DataFrame, bundle_orders: DataFr
     total = F.abs(_wide(F.col("discount")))
     bundle = _wide(F.col("bundle_discount"))
     other = F.when(F.col("arm") == "treatment", total - bundle).otherwise(total)
-    pct = F.when(F.col("basket") == 0, F.lit(0).cast(MONEY)).otherwise(
-        F.round(F.try_divide(other, F.col("basket")) * 100, 4).try_cast(MONEY))
+    pct = F.when(F.col("basket") == 0, F.lit(0).cast(PERCENT)).otherwise(
+        F.round(F.try_divide(other, F.col("basket")) * 100, 4).cast(PERCENT))
     return rows.select("arm", "order_key", total.cast(WIDE_MONEY).alias("total_discount"),
                        bundle.alias("bundle_discount"),
-                       other.cast(WIDE_MONEY).alias("other_discount"),
-                       F.coalesce(pct, F.lit(0).cast(MONEY)).cast(MONEY).alias("pct"))
+                       other.cast(WIDE_MONEY).alias("other_discount"), pct.alias("pct"))
 
 
 def attributed_amounts(merged: DataFrame, attributed: DataFrame) -> DataFrame:
@@ -370,7 +372,13 @@ class ExperimentRun:
                                        self.bundle_amounts, self.detail, self.exp)
 
     def control_daily(self) -> DataFrame:
-        return daily_control_summary(self.prorated, self.tables.shop_orders, self.exp)
+        """The control arm needs no bundle lines, so they are not computed for it."""
+        t = self.tables
+        control = self.attributed.filter(F.col("arm") == "control")
+        baskets = basket_totals(t.shop_order_lines, control.select("arm", "order_key").distinct())
+        split = split_discounts(t.shop_orders, baskets, t.bundle_orders, t.bundles, self.exp)
+        amounts = control.groupBy("arm", "order_key").agg(_wide(F.sum("total")).alias("attributed_amount"))
+        return daily_control_summary(prorate_discounts(amounts, split), t.shop_orders, self.exp)
 
     def arm_comparison(self) -> DataFrame:
         """Window totals of both arms side by side, one row per arm."""
@@ -418,8 +426,8 @@ def bundle_uplift(events: DataFrame, orders: DataFrame, lines: DataFrame, produc
     being shown bundles, and the difference of the two rates (the uplift).
 
     Exposures are the experiment's product-page requests in the request window; a
-    purchase is an in-scope order of the same lower-cased visitor with a line of one of
-    the bundle's products in the experiment's feed."""
+    purchase is an in-scope order of the same lower-cased visitor, at or after the first
+    exposure, with a line of one of the bundle's products in the experiment's feed."""
     member_ids = items.join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi") \
         .join(products.filter(F.col("feed_id") == exp.feed).select("product_key", "product_id"),
               "product_key").select("bundle_id", "product_id").distinct()
@@ -430,27 +438,29 @@ def bundle_uplift(events: DataFrame, orders: DataFrame, lines: DataFrame, produc
         & (F.col("event_time") >= wall_clock(exp.request_start))
         & (F.col("event_time") < wall_clock(exp.request_end))
     ).select(arm_of("visitor_id", exp.control_suffixes).alias("arm"),
-             F.lower("visitor_id").alias("visitor_id"), "product_ids", "bundle_ids")
+             F.lower("visitor_id").alias("visitor_id"), "product_ids", "bundle_ids", "event_time")
     shown = req.filter((F.col("arm") == "treatment") & (F.col("bundle_ids") != "")) \
-        .select("arm", "visitor_id", F.explode(F.split("bundle_ids", ",")).alias("b")) \
-        .select("arm", "visitor_id", F.trim("b").try_cast("bigint").alias("bundle_id")) \
+        .select("arm", "visitor_id", "event_time", F.explode(F.split("bundle_ids", ",")).alias("b")) \
+        .select("arm", "visitor_id", "event_time", F.trim("b").try_cast("bigint").alias("bundle_id")) \
         .join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi")
     held_out = req.filter((F.col("arm") == "control") & (F.col("bundle_ids") == "")) \
         .join(member_ids, req.product_ids == member_ids.product_id) \
-        .select("arm", "visitor_id", "bundle_id")
-    exposed = shown.unionByName(held_out).distinct()
+        .select("arm", "visitor_id", "event_time", "bundle_id")
+    exposed = shown.unionByName(held_out).groupBy("arm", "visitor_id", "bundle_id").agg(
+        F.min("event_time").alias("first_exposed"))
     scoped = orders_in_scope(orders, exp).filter(F.col("visitor_id").isNotNull()
                                                  & (F.col("visitor_id") != ""))
     bought = lines.select("order_key", "product_id").join(
-        scoped.select("order_key", "visitor_id"), "order_key") \
-        .join(member_ids, "product_id").select("visitor_id", "bundle_id").distinct() \
-        .withColumn("bought", F.lit(1))
+        scoped.select("order_key", "visitor_id", "ordered_at"), "order_key") \
+        .join(member_ids, "product_id").groupBy("visitor_id", "bundle_id").agg(
+            F.max("ordered_at").alias("last_bought"))
+    buys = F.col("last_bought") >= F.col("first_exposed")
     per = exposed.join(bought, ["visitor_id", "bundle_id"], "left").groupBy("bundle_id").agg(
         F.count(F.when(F.col("arm") == "treatment", 1)).alias("treatment_visitors"),
-        F.count(F.when((F.col("arm") == "treatment") & F.col("bought").isNotNull(), 1))
+        F.count(F.when((F.col("arm") == "treatment") & buys, 1))
         .alias("treatment_buyers"),
         F.count(F.when(F.col("arm") == "control", 1)).alias("control_visitors"),
-        F.count(F.when((F.col("arm") == "control") & F.col("bought").isNotNull(), 1))
+        F.count(F.when((F.col("arm") == "control") & buys, 1))
         .alias("control_buyers"))
     t_rate = F.try_divide(F.col("treatment_buyers").cast("double"), F.col("treatment_visitors"))
     c_rate = F.try_divide(F.col("control_buyers").cast("double"), F.col("control_visitors"))

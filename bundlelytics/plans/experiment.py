@@ -6,12 +6,13 @@ Each function takes ``(spark, root)`` and an optional :class:`Experiment`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import approx as A
 from ..operators import experiment as X
 from ..params import DEFAULT_EXPERIMENT, Experiment
 from ..sources.snapshots import write_table
-from ..sources.tables import Tables
+from ..sources.tables import MONEY, Tables
 
 
 def _run(spark: SparkSession, root: str, exp: Experiment,
@@ -72,7 +73,7 @@ def basket_totals(spark: SparkSession, root: str, exp: Experiment = DEFAULT_EXPE
 def split_discounts(spark: SparkSession, root: str,
                     exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Bundle and other discount of each attributed order, with the other share."""
-    return _run(spark, root, exp).split
+    return _run(spark, root, exp).split.withColumn("pct", F.col("pct").cast(MONEY))
 
 
 def prorated_discounts(spark: SparkSession, root: str,

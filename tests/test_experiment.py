@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from bundlelytics.functions.columns import arm_of
-from bundlelytics.operators.experiment import ExperimentRun
+from bundlelytics.operators.experiment import ExperimentRun, bundle_uplift
 from bundlelytics.params import Experiment
 from frames import tables
 
@@ -22,7 +22,8 @@ def test_arm_of_visitor(spark):
 
 
 def _world(spark, order_time=dt.datetime(2026, 3, 31, 23, 30), request_time=None,
-           request_products="p1", discount=D("-110"), lines=None, tracked=True):
+           request_products="p1", discount=D("-110"), lines=None, tracked=True,
+           visitor=TREAT, shown="5"):
     request_time = request_time or dt.datetime(2026, 3, 20)
     prods = [dict(product_key=1, client_id=1, feed_id=101, product_id="p1", name="Lumora Cream",
                   url="u1", product_type="simple"),
@@ -38,12 +39,12 @@ def _world(spark, order_time=dt.datetime(2026, 3, 31, 23, 30), request_time=None
         bundle_items=[dict(bundle_id=5, product_key=1), dict(bundle_id=5, product_key=2)],
         shop_orders=[dict(order_key=1, client_id=1, client_order_id="c1", status="Complete",
                           amount=D("300"), ordered_at=order_time, discount=discount,
-                          customer_id=0, visitor_id=TREAT)],
+                          customer_id=0, visitor_id=visitor)],
         shop_order_lines=lines,
         bundle_orders=[dict(client_order_id="c1", bundle_id=5, discount=D("10"))] if tracked else [],
-        storefront_events=[dict(event_id=1, client_id=1, visitor_id=TREAT.upper(),
+        storefront_events=[dict(event_id=1, client_id=1, visitor_id=visitor.upper(),
                                 event_type="bundle_request", page_type="catalog_product_view",
-                                product_ids=request_products, bundle_ids="5",
+                                product_ids=request_products, bundle_ids=shown,
                                 event_time=request_time, received_at=request_time)])
 
 
@@ -86,6 +87,31 @@ def test_empty_basket_allocates_nothing(spark):
     assert run.prorated.collect()[0].other_discount == 0
 
 
+def test_large_discount_on_a_tiny_basket_is_kept(spark):
+    lines = [dict(line_id=10, order_key=1, product_id="p1", product_name="Lumora Cream",
+                  price=D("0.0001"), quantity=1)]
+    run = ExperimentRun(_world(spark, lines=lines, discount=D("-1000"), tracked=False), EXP)
+    assert run.split.collect()[0].pct == D("1000000000")
+    assert run.prorated.collect()[0].other_discount == D("1000")
+
+
+def test_control_order_is_reported_with_its_whole_discount(spark):
+    day = ExperimentRun(_world(spark, visitor=CTRL, shown=""), EXP).control_daily().collect()
+    # basket 300, attributed 200, discount 110: 36.6667 percent of 200
+    assert [(r.attributed_amount, r.orders, r.other_discount) for r in day] == [(D("200"), 1, D("73.3334"))]
+
+
+def test_uplift_counts_purchases_after_the_exposure(spark):
+    def buyers(order_time):
+        t = _world(spark, order_time=order_time)
+        row = bundle_uplift(t.storefront_events, t.shop_orders, t.shop_order_lines, t.products,
+                            t.bundles, t.bundle_items, EXP).collect()[0]
+        return row.treatment_visitors, row.treatment_buyers
+
+    assert buyers(dt.datetime(2026, 3, 5)) == (1, 0)
+    assert buyers(dt.datetime(2026, 3, 25)) == (1, 1)
+
+
 def test_arms_are_disjoint_on_the_sample(spark):
     from reference import data_root
     from bundlelytics.plans import experiment as PX
