@@ -1,10 +1,14 @@
 """Edge cases of the catalog rules and partner recommendations."""
 
+import os
 from decimal import Decimal as D
 
+import pytest
+
 from bundlelytics.operators import catalog as cat
 from bundlelytics.operators import recommend as rec
 from bundlelytics.params import Scope
+from bundlelytics.plans import catalog
 from frames import frame, tables
 
 SCOPE = Scope(client=1, feed=101, config=11)
@@ -161,3 +165,11 @@ def test_sample_invariants_of_recommendations_and_ingest(spark):
     others = t.order_staging.filter("client_id <> 1")
     assert plan.order_staging.exceptAll(others).count() == 0
     assert others.exceptAll(plan.order_staging).count() == 0
+
+
+@pytest.mark.parametrize("report", [catalog.anchor_products, catalog.bundle_partners, catalog.affordable_partners,
+                                    catalog.recommend_partners])
+def test_only_bundles_of_the_config_are_read(spark, report):
+    plan = report(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "/bundles.parquet" in line]
+    assert scans and all("EqualTo(config_id,11)" in line for line in scans)
