@@ -4,16 +4,17 @@ Candidates come from an LSH forest. Each of :data:`TREES` trees orders the docum
 :data:`DEPTH` minimum hashes of their shingles, so similar documents share long prefixes and
 stand next to each other. Documents with the first :data:`LEAST_DEPTH` hashes in common form
 a region. First every document is compared with the smallest id that shares most regions
-with it, which joins groups of copies as stars; what is still apart in a region is then
-compared with its neighbours in the order, those with the longest common prefix first, so
-that the depth adapts to how crowded a region is. Neighbours whose minimum hashes show that
-they can't be similar, such as documents with one passage in common, are passed over. All
-links are confirmed on the full sets.
+with it, which joins groups of copies as stars. What is still apart in a region is then
+compared completely, each document with each: first by minimum hashes, which gives families
+of documents that may be similar, then within a family on the full sets. Large regions and
+families are dealt into tiles of bounded size, so that they spread over tasks, and a tile
+gives a tree of links rather than its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,15 @@ from bundlelytics.llm.components import connected_components
 from bundlelytics.session import materialize
 
 TREES, DEPTH, LEAST_DEPTH = 16, 8, 3
-#: Two documents are compared if at least this many trees bring them together: with a
-#: similarity of 0.8, fewer do in about one pair of five thousand.
+#: A document is first compared with a smallest id that at least this many trees bring it
+#: together with.
 LEAST_TREES = 2
-#: Neighbours in the order that a document of another component is compared with. Regions up
-#: to this size are compared in full.
-NEIGHBOURS = 256
-#: Neighbours agree in at least this many of the trees' 128 hashes: with a similarity of 0.8,
-#: fewer do in about one pair of twenty thousand.
+#: Similar documents agree in at least this many of the trees' 128 hashes: with a similarity
+#: of 0.8, fewer do in about one pair of twenty thousand.
 LEAST_EQUAL = 84
+#: Documents, and shingles of full sets, in one part of a large group, about. A tile holds two
+#: parts at most.
+PART, PART_SHINGLES = 1500, 1_000_000
 #: Regions with more documents than this are told apart by all hashes of the tree.
 CROWDED = 20_000
 
@@ -116,33 +117,96 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(confirm, "a bigint, b bigint"))
 
 
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of documents in one region but different components, among neighbours in the
-    order of their hashes, with sets of similar size and sketches that mostly agree."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            columns = [batch.column(c).to_numpy() for c in ("region", "id", "component", "n_shingles")]
-            columns.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TREES * DEPTH))
-            if last is not None:
-                columns = [np.concatenate(x) for x in zip(last, columns)]
-            old = 0 if last is None else len(last[0])
-            region, node, component, n, sketch = columns
-            for k in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
-                near = region[k:] == region[:-k]
-                near[:max(0, old - k)] = False  # pairs that the batch before has given
-                if not near.any():
-                    break
-                near &= (component[k:] != component[:-k]) & (10 * np.minimum(n[k:], n[:-k]) >= 8 * np.maximum(n[k:], n[:-k]))
-                at = np.flatnonzero(near)
-                at = at[(sketch[at + k] == sketch[at]).sum(axis=1) >= LEAST_EQUAL]
-                x, y = node[at + k], node[at]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
-            last = [x[-NEIGHBOURS:] for x in columns]
-
-    ordered = rows.repartition("region").sortWithinPartitions("region", "prefix", "id")
-    return ordered.select("region", "id", "component", "n_shingles", "sketch").mapInArrow(pair, "a bigint, b bigint")
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of each tile; the first one tells tiles apart, and their rows follow each other."""
+    rest = None
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if rest is not None:
+            columns = [np.concatenate(x) for x in zip(rest, columns)]
+        cuts = [0, *(np.flatnonzero(np.diff(columns[0])) + 1).tolist()]
+        for a, b in pairwise(cuts):
+            yield [c[a:b] for c in columns]
+        rest = [c[cuts[-1]:] for c in columns]
+    if rest is not None:
+        yield rest
+
+
+def may_be_similar(part: np.ndarray, component: np.ndarray, n: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Which documents of a tile are of different components and similar size, with sketches
+    that mostly agree. In a tile of two parts, only documents of different parts are compared."""
+    left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    x, y = np.ascontiguousarray(sketch[left].T), np.ascontiguousarray(sketch[right].T)
+    near = (component[left, None] != component[right]) & (10 * np.minimum(n[left, None], n[right]) >= 8 * np.maximum(n[left, None], n[right]))
+    step = max(1, (1 << 21) // (len(x) * len(right)))
+    for k in range(0, len(left), step):
+        near[k:k + step] &= (x[:, k:k + step, None] == y[:, None]).sum(axis=0, dtype=np.uint8) >= LEAST_EQUAL
+    out = np.zeros((len(n), len(n)), bool)
+    out[np.ix_(left, right)] = near
+    return out | out.T
+
+
+def are_similar(pairs: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Those of the ``pairs``, a symmetric matrix, whose sets share at least ``percent`` of their union."""
+    n = np.array([len(s) for s in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes, own, out = np.split(codes, np.cumsum(n)[:-1]), np.zeros(len(values), np.int64), np.zeros_like(pairs)
+    for k, row in enumerate(pairs):
+        others = np.flatnonzero(row[:k])
+        if len(others):
+            own[codes[k]] = 1
+            sums = np.concatenate(([0], np.cumsum(own[np.concatenate([codes[j] for j in others])])))
+            own[codes[k]] = 0
+            common = np.diff(sums[np.concatenate(([0], np.cumsum(n[others])))])
+            out[k, others] = 100 * common >= percent * (n[k] + n[others] - common)
+    return out | out.T
+
+
+def _roots(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first row that it is tied to through links."""
+    root = np.full(len(links), -1)
+    for k in range(len(links)):
+        new = np.array([k] if root[k] < 0 else [], np.int64)
+        while len(new):
+            root[new] = k
+            new = np.flatnonzero(links[new].any(axis=0) & (root < 0))
+    return root
+
+
+def _ties(rows: DataFrame, percent: int | None = None) -> DataFrame:
+    """Edges ``a``, ``b`` that tie together the documents of different components which may be
+    similar in each ``place``, or with ``percent`` those whose full sets, ``shingles``, are.
+
+    Each place is dealt into ``parts``, and every two parts meet in a tile of their own."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part, node, component, n, sketch, *shingles in _tiles(batches):
+            if len(node) < 2 or (component == component[0]).all():
+                continue
+            links = may_be_similar(part, component, n, np.frombuffer(b"".join(sketch), np.uint8).reshape(len(node), -1))
+            at = np.flatnonzero(links.any(axis=1))
+            links = links[np.ix_(at, at)]
+            if len(at) and percent is not None:
+                links = are_similar(links, [np.frombuffer(s, np.uint64) for s in shingles[0][at]], percent)
+            root = _roots(links)
+            tied = root != np.arange(len(at))
+            yield pa.RecordBatch.from_arrays([pa.array(node[at[root[tied]]]), pa.array(node[at[tied]])], names=["a", "b"])
+
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    tile = F.xxhash64("place", F.least("part", "other"), F.greatest("part", "other"))
+    rows = rows.select(tile.alias("tile"), "part", "id", "component", "n_shingles", "sketch", *["shingles"] * (percent is not None))
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(tie, "a bigint, b bigint")
+
+
+def _key(depth: int) -> Column:
+    return F.xxhash64("tree", F.substring("prefix", 1, 4 * depth))
+
+
+def _apart(rows: DataFrame) -> DataFrame:
+    """The rows of regions with several components, each with its ``place`` and the ``parts`` of that."""
+    mixed = rows.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region")
+    place = F.when(F.col("size") > CROWDED, _key(DEPTH)).otherwise(F.col("region"))
+    return rows.join(mixed, "region", "left_semi").withColumn("place", place).withColumn("parts", F.ceil(F.col("size") / PART))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,9 +225,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     prefix = F.substring(F.col("hashes"), F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
-    key = lambda depth: F.xxhash64("tree", F.substring("prefix", 1, 4 * depth))
     placed = (classes.select(F.col("first").alias("id"), "n_shingles", "hashes", tree.alias("tree"))
-              .select("id", "n_shingles", "tree", prefix.alias("prefix")).withColumn("region", key(LEAST_DEPTH)))
+              .select("id", "n_shingles", "tree", prefix.alias("prefix")).withColumn("region", _key(LEAST_DEPTH)))
     regions = placed.groupBy("region").agg(F.min("id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     shared = materialize(placed.join(regions, "region"), "regions")
 
@@ -175,12 +238,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     joined = shared.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
     joined = joined.withColumn("component", F.coalesce("component", "id"))
-    mixed = joined.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region")
-    apart = (joined.join(mixed, "region", "left_semi")
-             .withColumn("region", F.when(F.col("size") > CROWDED, key(DEPTH)).otherwise(F.col("region"))))
     sketches = classes.select(F.col("first").alias("id"), "sketch")
-    pairs = _neighbours(apart.join(sketches, "id")).groupBy("a", "b").count().filter(F.col("count") >= LEAST_TREES)
-    links = links.union(materialize(_confirmed(pairs.drop("count"), sets, percent), "near-links"))
+    maybe = _ties(_apart(joined).join(sketches, "id"))
+    families = connected_components(materialize(maybe, "maybe-near")).select(F.col("node").alias("id"), F.col("component").alias("place"))
+    members = materialize(families.join(joined.select("id", "component", "n_shingles").distinct(), "id").join(sketches, "id"), "families")
+    parts = F.greatest(F.ceil(F.count("*") / PART), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
+    large = members.groupBy("place").agg(parts.alias("parts")).filter("parts > 1")
+    members = members.join(F.broadcast(large), "place", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("bigint")))
+    links = links.union(materialize(_ties(members.join(sets, "id"), percent), "near-links"))
 
     components = connected_components(links).withColumnRenamed("node", "first")
     named = classes.drop("hashes", "sketch").join(components, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))

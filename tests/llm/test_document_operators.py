@@ -69,6 +69,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def family(n, copies):
+    """``n`` texts that share 75 of 85 words, just too few to be similar, and one more word between the first and the last ``copies``."""
+    own = [[f"own{k}x{j}" for j in range(10)] for k in range(n)]
+    for k in range(copies):
+        own[n - copies + k][0] = own[k][0]
+    return [(k, " ".join(WORDS[:75] + own[k])) for k in range(n)]
+
+
+def test_copies_inside_a_large_family_are_found(spark):
+    docs = spark.createDataFrame(family(3000, 100), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, words=1).collect()}
+    assert found == {k: k - 2900 if k >= 2900 else k for k in range(3000)}
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 400).selectExpr("id as a", "id - 1 as b")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 0) for k in range(400)}
