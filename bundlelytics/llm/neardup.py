@@ -1,9 +1,8 @@
 """Near-duplicate documents by the overlap of their word shingles.
 
-Candidates come from an LSH forest. Each of :data:`TREES` trees orders the documents by
-:data:`DEPTH` minimum hashes of their shingles, so similar documents share long prefixes and
-stand next to each other. Documents with the first :data:`LEAST_DEPTH` hashes in common form
-a region. First every document is compared with the smallest id that shares most regions
+Each of :data:`TREES` trees has :data:`DEPTH` minimum hashes of a document's shingles.
+Documents with the first :data:`LEAST_DEPTH` hashes of a tree in common form a region, whatever
+its size. First every document is compared with the smallest id that shares most regions
 with it, which joins groups of copies as stars. What is still apart in a region is then
 compared completely, each document with each: first by minimum hashes, which gives families
 of documents that may be similar, then within a family on the full sets. Large regions and
@@ -18,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelytics.llm import textarrays as ta
@@ -35,8 +34,6 @@ LEAST_EQUAL = 84
 #: Documents, and shingles of full sets, in one part of a large group, about. A tile holds two
 #: parts at most.
 PART, PART_SHINGLES = 1500, 1_000_000
-#: Regions with more documents than this are told apart by all hashes of the tree.
-CROWDED = 20_000
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = _rng.integers(0, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -198,15 +195,10 @@ def _ties(rows: DataFrame, percent: int | None = None) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(tie, "a bigint, b bigint")
 
 
-def _key(depth: int) -> Column:
-    return F.xxhash64("tree", F.substring("prefix", 1, 4 * depth))
-
-
 def _apart(rows: DataFrame) -> DataFrame:
     """The rows of regions with several components, each with its ``place`` and the ``parts`` of that."""
     mixed = rows.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region")
-    place = F.when(F.col("size") > CROWDED, _key(DEPTH)).otherwise(F.col("region"))
-    return rows.join(mixed, "region", "left_semi").withColumn("place", place).withColumn("parts", F.ceil(F.col("size") / PART))
+    return rows.join(mixed, "region", "left_semi").withColumn("place", F.col("region")).withColumn("parts", F.ceil(F.col("size") / PART))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,7 +218,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     prefix = F.substring(F.col("hashes"), F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
     placed = (classes.select(F.col("first").alias("id"), "n_shingles", "hashes", tree.alias("tree"))
-              .select("id", "n_shingles", "tree", prefix.alias("prefix")).withColumn("region", _key(LEAST_DEPTH)))
+              .select("id", "n_shingles", "tree", prefix.alias("prefix")).withColumn("region", F.xxhash64("tree", F.substring("prefix", 1, 4 * LEAST_DEPTH))))
     regions = placed.groupBy("region").agg(F.min("id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     shared = materialize(placed.join(regions, "region"), "regions")
 

@@ -83,6 +83,12 @@ def test_copies_inside_a_large_family_are_found(spark):
     assert found == {k: k - 2900 if k >= 2900 else k for k in range(3000)}
 
 
+def test_regions_stay_whole_at_any_size(spark):
+    rows = [(1, 0, bytes(32), 10, 10, 30_000), (1, 0, bytes(31) + b"x", 11, 11, 30_000)]
+    region = spark.createDataFrame(rows, "region bigint, tree int, prefix binary, id bigint, component bigint, size bigint")
+    assert [(r.place, r.parts) for r in neardup._apart(region).collect()] == [(1, 20)] * 2
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(1, 400).selectExpr("id as a", "id - 1 as b")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 0) for k in range(400)}
