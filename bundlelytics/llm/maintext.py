@@ -3,9 +3,9 @@
 The standard library's parser streams through a page and gives its text blocks as lines,
 each with the element it stands in and the tags that it holds. The ratio of text to tags,
 smoothed over neighbouring lines, rises where the content is: lines above a threshold form
-regions, the region with the most text names the element that holds the content, and the
-page's text is all that stands in that element, without menus, forms, adverts, comments and
-the like.
+regions. The article that the region with the most text stands in holds the content, or
+without one the nearest element around all regions. The page's text is all that stands in
+that element, without menus, forms, adverts, comments and the like.
 """
 
 from __future__ import annotations
@@ -121,6 +121,12 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return upper
 
 
+def _around(paths: list[tuple[int, ...]]) -> tuple[int, ...]:
+    """The open elements that all paths have in common."""
+    low, high = min(paths), max(paths)
+    return low[:next((k for k, (x, y) in enumerate(zip(low, high)) if x != y), len(low))]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, white space as single blanks. A null
     or empty page, and one without an article, gives an empty text."""
@@ -135,11 +141,9 @@ def main_text(html: str | None) -> str:
     chosen = content_lines(lengths, tags)
     cuts = np.flatnonzero(np.diff(np.concatenate(([0], chosen.astype(np.int8), [0]))))
     first, end = max(zip(cuts[::2], cuts[1::2]), key=lambda r: lengths[r[0]:r[1]].sum())
-    shared = lines[first][2]
-    for _, _, path in lines[first:end]:
-        shared = shared[:next((k for k, (x, y) in enumerate(zip(shared, path)) if x != y), min(len(shared), len(path)))]
-    articles = [n for n in shared if parser.names[n] in ("article", "main")]
-    holders = [n for n in shared if parser.names[n] in HOLDERS]
+    paths = [path for _, _, path in lines]
+    articles = [n for n in _around(paths[first:end]) if parser.names[n] in ("article", "main")]
+    holders = [n for n in _around([paths[k] for k in np.flatnonzero(chosen)]) if parser.names[n] in HOLDERS]
     holder = articles[0] if articles else holders[-1] if holders else None
     return " ".join(text for text, _, path in lines if holder is None or holder in path)
 

@@ -116,6 +116,14 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert [maintext.main_text(p) for p in (None, "", "<script>x</script>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    first, last = "The first section has a long paragraph. " * 5, "The last section is rather long as well. " * 4
+    items = [f"item {k}" for k in range(8)]
+    page = f"""<body><nav>Menu</nav><div><section><p>{first}</p><p>{first}</p></section><ul>{"".join(f"<li>{i}</li>" for i in items)}</ul>
+      <section><p>{last}</p><p>{last}</p></section></div><footer>c</footer>"""
+    assert maintext.main_text(page) == " ".join((first * 2 + " ".join(items) + " " + last * 2).split())
+
+
 def test_network_slopes_equal_differences():
     rng = np.random.default_rng(0)
     network = toxicity.Network(8)
