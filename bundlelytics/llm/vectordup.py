@@ -92,7 +92,21 @@ def tile_links(vectors: np.ndarray, codes: np.ndarray, factors: np.ndarray, cosi
     return links
 
 
-def _linked(coded: DataFrame, n: int, tables: int, cosine: float) -> DataFrame:
+def _dealt(coded: DataFrame) -> DataFrame:
+    """The vectors of each bucket, repeated for every ``tile`` that they are compared in, with
+    tiles dealt into tasks of about :data:`GROUP` rows."""
+    spread = coded.select("*", F.posexplode("buckets").alias("table", "bucket")).withColumn("size", F.octet_length("vector"))
+    place = ["table", "bucket", "size"]
+    crowds = materialize(spread.groupBy(*place).agg(F.ceil(F.count("*") / TILE).cast("int").alias("chunks"), F.count("*").alias("n")).filter("n > 1"), "crowds")
+    n = crowds.agg(F.sum(F.col("n") * F.col("chunks"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
+    rows = spread.join(crowds.drop("n"), place).withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    tile = F.xxhash64(*place, F.least("chunk", "other"), F.greatest("chunk", "other"))
+    rows = rows.select("id", "copies", "vector", "code", "factor", "buckets", "table", "chunk", tile.alias("tile"))
+    return rows.withColumn("task", F.pmod("tile", F.lit(n // GROUP + 1)))
+
+
+def _linked(coded: DataFrame, tables: int, cosine: float) -> DataFrame:
     """For each tile ``id``, the copies of other vectors it links with (``links``) and the
     smallest id tied to it there (``root``)."""
 
@@ -130,15 +144,7 @@ def _linked(coded: DataFrame, n: int, tables: int, cosine: float) -> DataFrame:
         columns = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (ids, sums, roots)]
         return pa.table([pa.array(x, pa.int64()) for x in columns], names=["id", "links", "root"])
 
-    spread = coded.select("*", F.posexplode("buckets").alias("table", "bucket")).withColumn("size", F.octet_length("vector"))
-    place = ["table", "bucket", "size"]
-    crowds = spread.groupBy(*place).agg(F.ceil(F.count("*") / TILE).cast("int").alias("chunks"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
-    rows = spread.join(crowds, place).withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    tile = F.xxhash64(*place, F.least("chunk", "other"), F.greatest("chunk", "other"))
-    rows = rows.select("id", "copies", "vector", "code", "factor", "buckets", "table", "chunk", tile.alias("tile"))
-    task = F.pmod("tile", F.lit(-(-tables * n // GROUP) + 1))
-    return rows.groupBy(task.alias("task")).applyInArrow(compare, "id bigint, links bigint, root bigint")
+    return _dealt(coded).groupBy("task").applyInArrow(compare, "id bigint, links bigint, root bigint")
 
 
 def vector_duplicates(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -164,7 +170,7 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.95, id_col: str = "v
                           .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-vectors")
     n = classes.count()
     bits, tables = table_plan(n, cosine)
-    linked = materialize(_linked(materialize(_coded(classes, bits, tables), "codes"), n, tables, cosine), "vector-links")
+    linked = materialize(_linked(materialize(_coded(classes, bits, tables), "codes"), tables, cosine), "vector-links")
     sums = linked.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(linked.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     named = (classes.join(sums, "id", "left").join(components, "id", "left")

@@ -108,6 +108,15 @@ def test_vector_duplicates_match_brute_force(spark):
     assert found[900].component_id == 0
 
 
+def test_tasks_stay_small_when_vectors_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(vectordup, "TILE", 10)
+    monkeypatch.setattr(vectordup, "GROUP", 20)
+    vectors = np.ones(16) + 0.001 * np.random.default_rng(4).standard_normal((600, 16))
+    rows = spark.createDataFrame([(k, v.tobytes(), 1) for k, v in enumerate(vectors)], "id bigint, vector binary, copies bigint")
+    sizes = [r["count"] for r in vectordup._dealt(vectordup._coded(rows, 4, 2)).groupBy("task").count().collect()]
+    assert sum(sizes) > 20_000 and max(sizes) <= 400
+
+
 def test_main_text_leaves_out_what_surrounds_an_article():
     page = """<body><header>Site</header><nav>Menu</nav><div class="post"><h1>Title</h1><p>A first &amp; rather long paragraph of <b>the</b>
       story.<p>Short.</p><div class="ad">Buy</div><p>The second paragraph also has quite a number of words.</p></div>
