@@ -100,6 +100,15 @@ def _together(sequences: DataFrame, min_support: int) -> DataFrame:
     return left.join(right, ["client_id", "seq", "bucket"]).filter("a <> b").select("client_id", "a", "b", "w")
 
 
+def _joint_weights(sequences: DataFrame) -> DataFrame:
+    """``(client_id, item, w)``: the weight of all pairs of each item, rare partners included,
+    from the sizes of its sequences."""
+    rows = sequences.filter(F.col("item").isNotNull()).distinct()
+    sizes = rows.groupBy("client_id", "seq").agg((F.count(F.lit(1)) - 1).alias("others"))
+    return rows.join(sizes.filter("others > 0"), ["client_id", "seq"]) \
+        .groupBy("client_id", "item").agg(F.sum(F.col("w") * F.col("others")).alias("w"))
+
+
 def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
                      products: DataFrame, bundles: DataFrame, items: DataFrame,
                      k: int = 5, min_support: int = 2, purchase_weight: float = 3.0) -> DataFrame:
@@ -118,13 +127,14 @@ def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
         .select("client_id", F.concat_ws("|", F.lit("o"), F.col("order_key").cast("string"))
                 .alias("seq"), F.col("product_id").alias("item"),
                 F.lit(float(purchase_weight)).alias("w"))
-    both = _together(views.unionByName(bought), min_support)
-    # The pair table feeds four aggregates and the scores, so it is written once.
+    sequences = views.unionByName(bought)
+    both = _together(sequences, min_support)
     pair = materialize(both.groupBy("client_id", "a", "b").agg(
         F.sum("w").alias("weight"), F.count(F.lit(1)).alias("support")), "affinity")
-    out_w = pair.groupBy("client_id", "a").agg(F.sum("weight").alias("wa"))
-    in_w = pair.groupBy("client_id", "b").agg(F.sum("weight").alias("wb"))
-    total = pair.groupBy("client_id").agg(F.sum("weight").alias("wt"))
+    joint = materialize(_joint_weights(sequences), "joint-weights")
+    out_w = joint.select("client_id", F.col("item").alias("a"), F.col("w").alias("wa"))
+    in_w = joint.select("client_id", F.col("item").alias("b"), F.col("w").alias("wb"))
+    total = joint.groupBy("client_id").agg(F.sum("w").alias("wt"))
     scored = pair.filter(F.col("support") >= min_support) \
         .join(out_w, ["client_id", "a"]).join(in_w, ["client_id", "b"]).join(total, "client_id") \
         .withColumn("lift", F.col("weight") * F.col("wt") / (F.col("wa") * F.col("wb")))

@@ -178,6 +178,15 @@ def test_affinity_finds_products_that_are_not_neighbours_on_an_order(spark, monk
     assert {(r.product_id, r.partner_id): r.transitions for r in rows} == {(x, y): 3 for x in "abc" for y in "abc" if x != y}
 
 
+def test_affinity_lift_counts_pairs_with_rare_products(spark):
+    baskets = ["ab", "ab", "acd"]
+    lines = [dict(line_id=3 * k + j, order_key=k, product_id=p) for k, b in enumerate(baskets) for j, p in enumerate(b)]
+    t = tables(spark, shop_orders=[dict(order_key=k, client_id=1) for k in range(3)], shop_order_lines=lines)
+    rows = MO.partner_affinity(t.storefront_events, t.shop_order_lines, t.shop_orders, t.products, t.bundles,
+                               t.bundle_items, min_support=2, purchase_weight=1.0).collect()
+    assert {(r.product_id, r.partner_id): r.lift for r in rows} == {("a", "b"): 2 * 10 / (4 * 2), ("b", "a"): 2 * 10 / (4 * 2)}
+
+
 def test_frequent_itemsets_grow_only_from_frequent_subsets(spark):
     root = data_root("sf0.001")
     sets = PA.mine_frequent_itemsets(spark, root, min_support=2).collect()
