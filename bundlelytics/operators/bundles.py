@@ -211,6 +211,13 @@ def next_bundles(bundles: DataFrame, refreshed: DataFrame, created: DataFrame, c
     return cur.unionByName(new)
 
 
+def changed_bundles(bundles: DataFrame, refreshed: DataFrame, created: DataFrame, config: int,
+                    bundle_type: int, as_of: dt.datetime) -> DataFrame:
+    """Only the rows of :func:`next_bundles` that a promotion writes: refreshed and created."""
+    touched = bundles.join(refreshed.select("bundle_id"), "bundle_id", "left_semi")
+    return next_bundles(touched, refreshed, created, config, bundle_type, as_of)
+
+
 def new_bundle_items(created: DataFrame) -> DataFrame:
     """Member rows of created bundles, one per parsed item."""
     return created.select("bundle_id", F.explode("members").alias("product_key"))

@@ -16,16 +16,20 @@ def anonymous_request_targets(log: DataFrame, client: int) -> DataFrame:
                       & (F.col("visitor_id") == ""))
 
 
+def purge_targets(log: DataFrame, client: int, batch: int | None = 1000) -> DataFrame:
+    """The event ids that one purge call removes: the highest ones, at most ``batch``, or all
+    targets when it is None."""
+    targets = anonymous_request_targets(log, client).select("event_id").distinct()
+    # A global top-``batch``: each partition keeps its own top ``batch`` ids before the final
+    # merge, so at most ``batch`` ids per partition move.
+    return targets if batch is None else targets.orderBy(F.col("event_id").desc()).limit(batch)
+
+
 def purge_anonymous_requests(log: DataFrame, client: int, batch: int | None = 1000) -> DataFrame:
     """The log after one purge call: the targets with the highest event ids, at most
     ``batch`` distinct ids (every copy of a repeated row goes with its id), are removed;
     ``batch=None`` removes every target. Other rows are untouched."""
-    targets = anonymous_request_targets(log, client).select("event_id").distinct()
-    if batch is not None:
-        # A global top-``batch``: each partition keeps its own top ``batch`` ids before
-        # the final merge, so at most ``batch`` ids per partition move.
-        targets = targets.orderBy(F.col("event_id").desc()).limit(batch)
-    return log.join(targets, "event_id", "left_anti")
+    return log.join(purge_targets(log, client, batch), "event_id", "left_anti")
 
 
 def seed_values(lookup: DataFrame, values: Iterable[str], column: str = "color") -> DataFrame:

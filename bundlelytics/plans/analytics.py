@@ -57,9 +57,8 @@ def bundle_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_storefront_events(spark: SparkSession, root: str) -> DataFrame:
-    """The storefront log with each event once."""
-    return Q.dedupe_events(Tables(spark, root).storefront_events).select(
-        "event_id", "client_id", "visitor_id", "event_type", "product_ids", "event_time")
+    """The storefront log with each event once, in the copy received first."""
+    return Q.dedupe_events(Tables(spark, root).storefront_events)
 
 
 def run_dedupe_storefront_events(spark: SparkSession, root: str, out_root: str) -> None:

@@ -205,7 +205,9 @@ def remap_bundle_items(spark: SparkSession, root: str, from_config: int = CONFIG
     return B.remap_bundle_items(t.bundles, t.bundle_items, t.products, from_config, to_feed)
 
 
-def _clones(t: Tables, from_config: int, to_config: int, to_feed: int):
+def clone_rows(t: Tables, from_config: int, to_config: int,
+               to_feed: int) -> tuple[DataFrame, DataFrame]:
+    """Headers of the copies, with the bundle each comes from, and their translated members."""
     heads = B.clone_bundle_headers(t.bundles, t.bundle_items, from_config, to_config)
     items = B.remap_bundle_items(t.bundles, t.bundle_items, t.products, from_config, to_feed) \
         .join(heads.select("source_bundle_id", "bundle_id"), "source_bundle_id") \
@@ -213,10 +215,17 @@ def _clones(t: Tables, from_config: int, to_config: int, to_feed: int):
     return heads, items
 
 
+def as_bundles(clones: DataFrame) -> DataFrame:
+    """Headers of copies as rows of the bundles table."""
+    return clones.select("bundle_id", "config_id", "bundle_type", "product_count",
+                         "purchase_count", "status",
+                         F.lit(None).cast("timestamp_ntz").alias("last_action_at"))
+
+
 def clone_bundles(spark: SparkSession, root: str, from_config: int = CONFIG,
                   to_config: int = CLONE_TO_CONFIG, to_feed: int = CLONE_TO_FEED) -> DataFrame:
     """One row per clone with its translated members (possibly none)."""
-    heads, items = _clones(Tables(spark, root), from_config, to_config, to_feed)
+    heads, items = clone_rows(Tables(spark, root), from_config, to_config, to_feed)
     out = heads.join(B.sorted_members(items), "bundle_id", "left")
     return out.select("source_bundle_id", "bundle_id", "bundle_type", "product_count",
                       "purchase_count",
@@ -228,10 +237,8 @@ def run_clone(spark: SparkSession, root: str, out_root: str, from_config: int =
     """Append clone headers to bundles and their members to bundle items. Each run
     clones again, as the clone operation is defined to."""
     t = Tables(spark, root)
-    heads, items = _clones(t, from_config, to_config, to_feed)
-    heads = heads.select("bundle_id", "config_id", "bundle_type", "product_count",
-                         "purchase_count", "status",
-                         F.lit(None).cast("timestamp_ntz").alias("last_action_at"))
+    heads, items = clone_rows(t, from_config, to_config, to_feed)
+    heads = as_bundles(heads)
     return write_snapshot(spark, out_root, {
         "bundles": t.bundles.unionByName(heads),
         "bundle_items": t.bundle_items.unionByName(items),
