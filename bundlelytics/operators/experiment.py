@@ -135,6 +135,32 @@ def attributed_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
                        "price", "quantity", line_total().alias("total"))
 
 
+def arm_significance(exposed: DataFrame, attributed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Whether treatment and control differ by more than chance in conversion, revenue per
+    visitor and order value: one row for each ``metric``, always three.
+
+    The units of the first two are the exposed visitors, those who bought nothing included with
+    0; those of the third are the orders. Means and variances of both arms come from one
+    aggregation over the units. What can't be computed for lack of units is NULL."""
+    per_order = attributed.groupBy("arm", "order_key").agg(F.coalesce(F.sum("total"), F.lit(0)).cast("double").alias("value"))
+    per_visitor = per_order.join(orders.select("order_key", F.lower("visitor_id").alias("visitor_id")), "order_key") \
+        .groupBy("arm", "visitor_id").agg(F.sum("value").alias("value"))
+    units = exposed.select("arm", "visitor_id").distinct().join(per_visitor, ["arm", "visitor_id"], "left")
+    metric = lambda name, value: F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"))
+    units = units.select("arm", F.explode(F.array(metric("conversion", F.col("value").isNotNull().cast("int")),
+                                                  metric("visitor_revenue", F.coalesce("value", F.lit(0))))).alias("m")).select("arm", "m.*")
+    units = units.unionByName(per_order.select("arm", F.lit("order_value").alias("metric"), "value"))
+    of = lambda f, arm: f(F.when(F.col("arm") == arm, F.col("value")))
+    names = exposed.sparkSession.createDataFrame([("conversion",), ("visitor_revenue",), ("order_value",)], "metric string")
+    found = names.join(units.groupBy("metric").agg(
+        of(F.avg, "treatment").alias("treatment"), of(F.avg, "control").alias("control"),
+        F.sqrt(sum(of(F.var_samp, arm) / of(F.count, arm) for arm in ("treatment", "control"))).alias("std_error")), "metric", "left")
+    found = found.withColumn("difference", F.col("treatment") - F.col("control"))
+    found = found.withColumns({"low": F.col("difference") - 1.96 * F.col("std_error"), "high": F.col("difference") + 1.96 * F.col("std_error")})
+    return found.select("metric", "treatment", "control", "difference", "std_error", "low", "high",
+                        ((F.col("low") > 0) | (F.col("high") < 0)).alias("significant"))
+
+
 def bundle_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
                  bundles: DataFrame, items: DataFrame, bundle_orders: DataFrame,
                  exp: Experiment, scoped: DataFrame | None = None) -> DataFrame:

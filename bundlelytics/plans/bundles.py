@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ..operators import bundles as B
 from ..operators import maintenance as M
+from ..operators.repair import BundleRepair
+from ..operators.repair import repair_bundles as repair
 from ..sources.snapshots import write_snapshot
 from ..sources.tables import Tables
 
@@ -275,3 +277,13 @@ def run_seed_colors(spark: SparkSession, root: str, out_root: str, values=SEED_C
     return write_snapshot(spark, out_root,
                           {"color_options": t.color_options.unionByName(seeded)},
                           {"job": "seed_colors"})
+
+
+def plan_repair(t: Tables) -> BundleRepair:
+    """Mend the bundle store of ``t`` (nothing is written over it)."""
+    return repair(t.bundles, t.bundle_items, t.products, t.bundle_orders, t.candidates, t.bundle_exclusions)
+
+
+def repair_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Every bundle that remains after the repair, with its members and those folded into it."""
+    return plan_repair(Tables(spark, root)).summary

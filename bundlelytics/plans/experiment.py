@@ -42,6 +42,13 @@ def attributed_lines(spark: SparkSession, root: str,
     return _run(spark, root, exp, shared=False).attributed
 
 
+def experiment_significance(spark: SparkSession, root: str, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Conversion, revenue per visitor and order value of both arms, with the range in which
+    the true difference lies with a confidence of 95 %."""
+    run = _run(spark, root, exp)
+    return X.arm_significance(run.exposures, run.attributed, Tables(spark, root).shop_orders)
+
+
 def bundle_lines(spark: SparkSession, root: str, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """In-scope lines that are members of a bundle recorded as bought on their order."""
     return _run(spark, root, exp, shared=False).bundle_lines

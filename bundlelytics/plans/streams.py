@@ -44,6 +44,18 @@ def stream_daily_request_counts(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def stream_order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines of all clients credited to their visitor's last bundle request for the
+    product in the week before, from orders and events as streams. The lines of a batch's
+    orders are looked up in the stored order lines."""
+    base = scratch_path(spark, "attribution")
+    orders = stream_source(spark, root, "shop_orders").select("order_key", "client_id", "visitor_id", "ordered_at")
+    sold = orders.join(Tables(spark, root).shop_order_lines.select("line_id", "order_key", "product_id"), "order_key")
+    run_to_end(J.start_order_attribution(stream_source(spark, root, "storefront_events"), sold,
+                                         f"{base}/matches", f"{base}/checkpoint"))
+    return J.order_credits(spark.read.parquet(f"{base}/matches"))
+
+
 def stream_order_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Orders of all clients after inserting the staging feed as a stream."""
     base = scratch_path(spark, "order-ingest")

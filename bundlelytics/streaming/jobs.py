@@ -146,6 +146,47 @@ def start_running_daily_request_counts(events: DataFrame, table: VersionedTable,
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+# --------------------------------------------------------------------------- attribution
+
+ATTRIBUTION_DAYS = 7
+
+
+def credited_requests(events: DataFrame, sold: DataFrame, page_type: str = "catalog_product_view",
+                      lateness: str = LATENESS) -> DataFrame:
+    """Each order line joined to every bundle request for its product that its visitor made in
+    the week before the order, as a stream.
+
+    ``sold`` is a stream of order lines with ``client_id``, ``visitor_id`` and ``ordered_at``. Both
+    sides wait for each other: a request for a week, and a line until no request from before it
+    can arrive any more. Then Spark drops them from the state."""
+    asked = with_event_clock(events.filter(
+        (F.col("event_type") == "bundle_request") & (F.col("page_type") == page_type) & (F.col("visitor_id") != "")), lateness)
+    asked = asked.select(F.col("client_id").alias("_client"), F.lower("visitor_id").alias("_visitor"), F.col("product_ids").alias("_product"),
+                         F.col("event_time").alias("requested_at"), (F.coalesce("bundle_ids", F.lit("")) != "").alias("shown"), F.col("_clock").alias("_asked"))
+    lines = sold.filter(F.col("visitor_id") != "").withColumn("_ordered", utc_instant("ordered_at")).withWatermark("_ordered", "0 seconds")
+    lines = lines.select("line_id", "order_key", "client_id", F.lower("visitor_id").alias("visitor_id"), "product_id", "_ordered")
+    week = F.expr(f"_asked >= _ordered - INTERVAL {24 * ATTRIBUTION_DAYS} HOURS AND _asked <= _ordered")
+    same = (F.col("client_id") == F.col("_client")) & (F.col("visitor_id") == F.col("_visitor")) & (F.col("product_id") == F.col("_product"))
+    return lines.join(asked, same & week).select("line_id", "order_key", "client_id", "visitor_id", "requested_at", "shown")
+
+
+def start_order_attribution(events: DataFrame, sold: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS,
+                            available_now: bool = True) -> StreamingQuery:
+    """Append every match of :func:`credited_requests` to the Parquet table ``out``, each once
+    across restarts."""
+    w = credited_requests(events, sold, lateness=lateness).writeStream.format("parquet") \
+        .outputMode("append").option("path", out).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def order_credits(matches: DataFrame) -> DataFrame:
+    """The credit of every line: its latest request, and whether bundles were shown then. This
+    is a maximum over the matches, so neither repeated events nor their order change it, and a
+    request that arrives late simply moves it."""
+    latest = matches.groupBy("line_id", "order_key", "client_id", "visitor_id").agg(F.max(F.struct("requested_at", "shown")).alias("r"))
+    return latest.select("line_id", "order_key", "client_id", "visitor_id", "r.requested_at", "r.shown")
+
+
 # --------------------------------------------------------------------------- order upsert
 
 def initial_orders(orders: DataFrame) -> DataFrame:
