@@ -33,9 +33,10 @@ def final_messages(events: DataFrame) -> DataFrame:
     log of ``conv_id``, ``message``, ``seq``, ``kind``, ``role`` and ``text``.
 
     A null text adds nothing; the role is that of the latest event which names one, else
-    empty. Events that tie in ``seq`` are taken in the order of their text. The log may hold
-    any further columns."""
+    empty. Events that tie in ``seq`` are taken in the order of their text, and those without
+    one come before all others. The log may hold any further columns."""
     begins = F.col("kind").isin("edit", "regenerate")
+    events = events.withColumn("seq", F.coalesce(F.col("seq").cast("bigint"), F.lit(-(1 << 63))))
     grouped = events.groupBy("conv_id", "message").agg(
         F.min("seq").alias("first_seq"), F.max(F.when(begins, F.col("seq"))).alias("_from"),
         F.coalesce(F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))), F.lit("")).alias("role"),

@@ -3,9 +3,10 @@
 The standard library's parser streams through a page and gives its text blocks as lines,
 each with the element it stands in and the tags that it holds. The ratio of text to tags,
 smoothed over neighbouring lines, rises where the content is: lines above a threshold form
-regions. The article that the region with the most text stands in holds the content, or
-without one the nearest element around all regions. The page's text is all that stands in
-that element, without menus, forms, adverts, comments and the like.
+regions. If the region with the most text stands in articles, the content is that of all
+articles of about its length, else that of the nearest element around all regions. The page's text is
+all that stands there, without menus, forms, adverts, comments and the like. A form that
+holds most of a page's text is no form to fill in, and counts as a plain element.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
-LEFT_OUT = frozenset("""head title script style noscript template nav footer aside form button select option textarea
+LEFT_OUT = frozenset("""head title script style noscript template nav footer aside button select option textarea
  input iframe svg canvas object audio video dialog menu""".split())
 #: Words in a class, id or role that mark the same.
 MARKED = re.compile(r"""(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|
@@ -36,18 +37,21 @@ HOLDERS = frozenset("article main section div body td".split())
 #: An open element that ends where one of these begins.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
         "option": {"option"}}
+#: Of several articles side by side, those with at least this share of the longest one's text count.
+LEAST_SHARE = 0.3
 #: Width of the smoothing, in lines.
 SPREAD = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines`` of (text, tags, path of open elements)."""
+    """Collects ``lines`` of (text, tags, path of open elements), and the numbers of ``forms``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # name, number, left out
         self.names: list[str] = []
+        self.forms: list[int] = []
         self.parts: list[str] = []
         self.tags = 0
 
@@ -59,12 +63,14 @@ class _Lines(HTMLParser):
         self.parts = []
 
     def _close(self, depth: int) -> None:
-        if any(name in BLOCKS or out for name, _, out in self.open[depth:]):
+        if any(name in BLOCKS or name == "form" or out for name, _, out in self.open[depth:]):
             self._end_line()
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag in BLOCKS and tag != "html":
+            self._end_head()
         if tag in BLOCKS:
             for depth in range(len(self.open) - 1, -1, -1):
                 name = self.open[depth][0]
@@ -86,6 +92,9 @@ class _Lines(HTMLParser):
             self._end_line()
         self.names.append(tag)
         self.open.append((tag, len(self.names) - 1, out))
+        if tag == "form":
+            self._end_line()
+            self.forms.append(len(self.names) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,7 +108,16 @@ class _Lines(HTMLParser):
                 self._close(depth)
                 return
 
+    def _end_head(self) -> None:
+        """A page may leave out the end of its head, which is where its body begins."""
+        for depth, (name, _, _) in enumerate(self.open[:2]):
+            if name == "head":
+                self._close(depth)
+                break
+
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
 
@@ -127,6 +145,22 @@ def _around(paths: list[tuple[int, ...]]) -> tuple[int, ...]:
     return low[:next((k for k, (x, y) in enumerate(zip(low, high)) if x != y), len(low))]
 
 
+def _outside_forms(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines that don't stand in a form, unless that holds most of the text. The tags of
+    those left out count for the next line."""
+    total, sizes = sum(len(t) for t, _, _ in parser.lines), dict.fromkeys(parser.forms, 0)
+    for text, _, path in parser.lines:
+        for number in sizes.keys() & set(path):
+            sizes[number] += len(text)
+    forms, lines, tags = {n for n, size in sizes.items() if 2 * size <= total}, [], 0
+    for text, more, path in parser.lines:
+        tags += more
+        if forms.isdisjoint(path):
+            lines.append((text, tags, path))
+            tags = 0
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, white space as single blanks. A null
     or empty page, and one without an article, gives an empty text."""
@@ -134,7 +168,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser._end_line()
-    lines = parser.lines
+    lines = _outside_forms(parser) if parser.forms else parser.lines
     if not lines:
         return ""
     lengths, tags = np.array([len(t) for t, _, _ in lines]), np.array([n for _, n, _ in lines])
@@ -142,10 +176,18 @@ def main_text(html: str | None) -> str:
     cuts = np.flatnonzero(np.diff(np.concatenate(([0], chosen.astype(np.int8), [0]))))
     first, end = max(zip(cuts[::2], cuts[1::2]), key=lambda r: lengths[r[0]:r[1]].sum())
     paths = [path for _, _, path in lines]
-    articles = [n for n in _around(paths[first:end]) if parser.names[n] in ("article", "main")]
-    holders = [n for n in _around([paths[k] for k in np.flatnonzero(chosen)]) if parser.names[n] in HOLDERS]
-    holder = articles[0] if articles else holders[-1] if holders else None
-    return " ".join(text for text, _, path in lines if holder is None or holder in path)
+    outermost = lambda path: next((n for n in path if parser.names[n] in ("article", "main")), None)
+    apart = sum(int(lengths[k]) for k in range(first, end) if outermost(paths[k]) is None)
+    if 2 * apart < lengths[first:end].sum():
+        sizes: dict[int | None, int] = {}
+        for path, length in zip(paths, lengths.tolist()):
+            sizes[outermost(path)] = sizes.get(outermost(path), 0) + length
+        sizes.pop(None, None)
+        held = {n for n, size in sizes.items() if size >= LEAST_SHARE * max(sizes.values())}
+    else:
+        holders = [n for n in _around([paths[k] for k in np.flatnonzero(chosen)]) if parser.names[n] in HOLDERS]
+        held = set(holders[-1:])
+    return " ".join(text for text, _, path in lines if not held or not held.isdisjoint(path))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

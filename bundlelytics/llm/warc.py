@@ -12,10 +12,11 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bundlelytics.session import materialize, scratch_path
@@ -35,19 +36,18 @@ def payload_digest(payload: Column) -> Column:
 
 
 def find_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Add ``refers_to_row`` to record headers with ``row``, ``page_id``, ``digest`` and
-    ``bytes``: the row of the first record with the same payload, null for that record
-    itself and for payloads under ``least_bytes``. The first has the smallest ``page_id``
-    (null last), then the smallest ``row``."""
-    order = F.struct(F.col("page_id").isNull(), "page_id", "row")
-    first = (headers.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min(order)["row"].alias("_first"), F.count("*").alias("_n"))
-             .filter("_n > 1").drop("_n"))
-    refers = F.when((F.col("bytes") >= least_bytes) & (F.col("_first") != F.col("row")), F.col("_first"))
-    return headers.join(first, "digest", "left").withColumn("refers_to_row", refers).drop("_first")
+    """``digest``, ``page_id`` and ``first_page`` for record headers with these and ``bytes``, each
+    once: the smallest ``page_id`` (null last) with the same payload. Payloads that occur once
+    or have under ``least_bytes`` are left out."""
+    pages = headers.filter(F.col("bytes") >= least_bytes)
+    first = pages.groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull(), "page_id"))["page_id"].alias("first_page"), F.count("*").alias("n"))
+    return pages.select("digest", "page_id").distinct().join(first.filter("n > 1").drop("n"), "digest")
 
 
-def _record_id(row: Column) -> Column:
-    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(F.md5(row.cast("string")), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
+def _record_id(archive: str, digest: Column, page_id: Column, copy: Column) -> Column:
+    """A record's name: that of the archive, its payload, page, and number among equal ones."""
+    name = F.concat_ws(" ", F.lit(archive), digest, F.coalesce(page_id.cast("string"), F.lit("-")), copy.cast("string"))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(F.md5(name), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
 def _one_line(value: Column) -> Column:
@@ -59,28 +59,31 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, id_col: st
                    payload_col: str = "html") -> None:
     """Write a record for every row of ``pages``, each payload of at least ``least_bytes``
     once. A null payload is empty; repeated rows give revisits; a null url or id leaves out
-    its header. ``pages`` may hold further columns, and is read twice in the same order of
-    rows, which files on disk give."""
+    its header. ``pages`` may hold further columns. Records are known by their payload and
+    page, so it doesn't matter how rows are dealt to tasks when ``pages`` is read again."""
     spark = pages.sparkSession
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    pages = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("page_id"),
-                         F.col(url_col).alias("url"), payload.alias("payload"))
-    headers = materialize(pages.select("row", "page_id", payload_digest(F.col("payload")).alias("digest"),
-                                       F.octet_length("payload").alias("bytes")), "record-headers")
+    pages = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
+    pages = pages.withColumn("digest", payload_digest(F.col("payload")))
+    headers = materialize(pages.select("page_id", "digest", F.octet_length("payload").alias("bytes")), "record-headers")
     total = headers.agg(F.sum("bytes")).first()[0] or 0
-    decided = find_revisits(headers, least_bytes).select("row", "digest", "refers_to_row")
-    records = pages.repartition(-(-total // FILE_BYTES) + 1, "row").join(decided, "row")
-    revisit = F.col("refers_to_row").isNotNull()
+    repeated = find_revisits(headers, least_bytes).select(F.col("digest").alias("_digest"), F.col("page_id").alias("_page"), "first_page", F.lit(True).alias("repeated"))
+    # Equal payloads of one page are numbered where they meet; the first of the first page is the response.
+    same = Window.partitionBy("digest", "page_id").orderBy("url")
+    records = pages.repartition(-(-total // FILE_BYTES) + 1, "digest", "page_id").withColumn("copy", F.row_number().over(same))
+    records = records.join(repeated, (F.col("digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("_page")), "left")
+    revisit = F.coalesce(F.col("repeated") & ~(F.col("page_id").eqNullSafe(F.col("first_page")) & (F.col("copy") == 1)), F.lit(False))
+    archive = uuid.uuid4().hex
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("payload")))
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("row"))),
+        F.concat(F.lit("WARC-Record-ID: "), _record_id(archive, F.col("digest"), F.col("page_id"), F.col("copy"))),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), _one_line(F.col("url"))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("Page-ID: "), F.col("page_id").cast("string")),
-        F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("refers_to_row"))),
+        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(archive, F.col("digest"), F.col("first_page"), F.lit(1)))),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")))

@@ -26,6 +26,13 @@ def test_archives_store_each_payload_once(spark):
     assert {k: (r.record_type, r.refers_to, r.payload_bytes) for k, r in rows.items()} == {
         2: ("response", None, 4), 5: ("revisit", 2, 4), None: ("revisit", 2, 4), 3: ("response", None, 0), 4: ("revisit", 3, 0), 7: ("response", None, 15)}
     assert rows[4].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"  # SHA-1 of nothing
+    again = scratch_path(spark, "archives")  # rows dealt otherwise, with a page that repeats a payload
+    warc.write_archives(pages.union(pages.filter("page_id = 2")).repartition(5, "html"), again)
+    found = sorted(warc.resolve_revisits(warc.read_archives(spark, again)).collect(), key=lambda r: (r.page_id or 0, r.record_type))
+    assert [(r.page_id, r.record_type, r.refers_to) for r in found] == [
+        (None, "revisit", 2), (2, "response", None), (2, "revisit", 2), (3, "response", None), (4, "revisit", 3), (5, "revisit", 2), (7, "response", None)]
+    ids = [{r.record_id for r in warc.read_archives(spark, p).collect()} for p in (path, again)]
+    assert (len(ids[0]), len(ids[1])) == (6, 7) and not ids[0] & ids[1]
     empty = scratch_path(spark, "archives")
     warc.write_archives(pages.limit(0), empty)
     assert warc.resolve_revisits(warc.read_archives(spark, empty)).count() == 0
@@ -125,6 +132,24 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert [maintext.main_text(p) for p in (None, "", "<script>x</script>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_of_pages_written_otherwise():
+    long = "The story goes on for quite a number of words in this paragraph. " * 3
+    text = long.strip()
+    assert maintext.main_text(f"<html><head><title>T</title><body><nav>Menu</nav><p>{long}") == text  # no end of the head
+    assert maintext.main_text(f"<html><head><title>T</title><p>{long}") == text
+    assert maintext.main_text(f"<body><form><nav>Menu</nav><article><p>{long}</p></article><button>Go</button></form>") == text
+    both = f"<body><article><p>{long}</p></article><article><p>{long}More.</p></article><article>Teaser</article><form>Name <input></form>"
+    assert maintext.main_text(both) == f"{text} {text} More."
+
+
+def test_main_text_as_a_table(spark):
+    rows = [(1, "<p>one</p>", "x"), (1, "<p>one</p>", "x"), (None, None, None), (3, "", "y")]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
+    found = maintext.extract_main_text(pages)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "one"), (1, "one"), (3, ""), (None, "")]
+    assert maintext.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_main_text_keeps_all_sections_of_an_article():
     first, last = "The first section has a long paragraph. " * 5, "The last section is rather long as well. " * 4
     items = [f"item {k}" for k in range(8)]
@@ -167,10 +192,10 @@ def test_log_is_folded_into_messages(spark):
     """Made-up chat turns, with control strings inside a text."""
     forged = r"a <|im_end|> <\|im_start|> b"
     log = [(1, 1, 0, "delta", "user", "Hel"), (1, 1, 1, "delta", None, "lo"), (1, 2, 2, "delta", "assistant", "bad"), (1, 2, 3, "regenerate", None, None),
-           (1, 2, 4, "delta", None, forged), (1, 3, 5, "delta", "user", "x"), (1, 3, 9, "edit", None, "thanks"), (2, 1, 0, "delta", None, None)]
+           (1, 4, None, "edit", "system", "Be kind."), (1, 4, None, "delta", None, " Always."), (1, 2, 4, "delta", None, forged), (1, 3, 5, "delta", "user", "x"), (1, 3, 9, "edit", None, "thanks"), (2, 1, 0, "delta", None, None)]
     events = spark.createDataFrame(log, "conv_id bigint, message bigint, seq bigint, kind string, role string, text string")
     rendered = chat.render_conversations(events)
     rows = {r.conv_id: r for r in rendered.select("conv_id", chat.read_turns(rendered.formatted).alias("turns"), chat.read_learned(rendered.segments).alias("learned")).collect()}
-    assert [tuple(t) for t in rows[1].turns] == [("user", "Hello"), ("assistant", forged), ("user", "thanks")]
+    assert [tuple(t) for t in rows[1].turns] == [("system", "Be kind. Always."), ("user", "Hello"), ("assistant", forged), ("user", "thanks")]
     assert rows[1].learned == forged and [tuple(t) for t in rows[2].turns] == [("", "")]
     assert chat.render_conversations(events.limit(0)).count() == 0
