@@ -16,7 +16,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import arm_of, utc_instant, wall_clock
+from ..operators.ingest import ORDER_ATTRS, match_customers
+from ..operators.keys import assign_keys, max_key
 from ..params import Experiment
+from ..sources.tables import SCHEMAS
 from .tables import CountLog, VersionedTable
 
 LATENESS = "72 hours"
@@ -199,24 +202,30 @@ def initial_orders(orders: DataFrame) -> DataFrame:
                         "o.amount", "o.ordered_at")
 
 
-STAGED_ORDER_SCHEMA = T.StructType([
-    T.StructField("client_id", T.LongType()), T.StructField("client_order_id", T.StringType()),
-    T.StructField("staging_id", T.LongType()), T.StructField("amount", T.DecimalType(12, 4)),
-    T.StructField("ordered_at", T.TimestampNTZType())])
+#: An inserted order has all columns of the orders table.
+STAGED_ORDER_SCHEMA = T.StructType(SCHEMAS["shop_orders"].fields)
 
 
-def staged_order_inserts(batch: DataFrame, orders: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Orders of one batch of staging rows that are new: keyed by client and client
-    order id, with the attributes of their lowest staging id, and present neither in
-    the orders table nor among earlier inserts (rows arrive in staging id order, so
-    the earliest insert wins)."""
-    staged = batch.filter(F.col("client_order_id").isNotNull()) \
-        .groupBy("client_id", "client_order_id").agg(
-            F.min(F.struct("staging_id", "amount", "ordered_at")).alias("s")) \
-        .select("client_id", "client_order_id", "s.staging_id", "s.amount", "s.ordered_at")
+def staged_order_inserts(batch: DataFrame, orders: DataFrame, inserted: DataFrame,
+                         customers: DataFrame | None = None) -> DataFrame:
+    """The new orders of one batch of staging rows, as rows of the orders table: those of a client
+    and client order id that neither ``orders`` nor earlier inserts have, with all attributes of
+    their lowest staging id (rows arrive in that order, so the earliest insert wins).
+
+    The customer is the one with the order's email, 0 for guests and without ``customers``.
+    Order keys follow the largest one so far. Only the keys of the batch's clients are read."""
     keys = ["client_id", "client_order_id"]
-    known = orders.select(*keys).unionByName(inserted.select(*keys))
-    return staged.join(known, keys, "left_anti")
+    staged = batch.filter(F.col("client_order_id").isNotNull()).groupBy(*keys).agg(
+        F.min(F.struct("staging_id", "email", *ORDER_ATTRS)).alias("s")).select(*keys, "s.*")
+    clients = [r[0] for r in staged.select("client_id").distinct().collect()]
+    known = orders.select(*keys).unionByName(inserted.select(*keys)).filter(F.col("client_id").isin(clients))
+    staged = staged.withColumn("email", F.lower("email")).join(known, keys, "left_anti")
+    if customers is None:
+        staged = staged.withColumn("customer_id", F.lit(0).cast("bigint"))
+    else:
+        staged = match_customers(staged, customers)
+    keyed = assign_keys(staged, keys, max_key((orders, "order_key"), (inserted, "order_key")), "order_key")
+    return keyed.select(*STAGED_ORDER_SCHEMA.names)
 
 
 class InsertLog:
@@ -240,20 +249,20 @@ class InsertLog:
             df = df.filter(F.col("batch") < before)
         return df.select(*self.schema.names)
 
-    def append_batch(self, orders: DataFrame):
+    def append_batch(self, orders: DataFrame, customers: DataFrame | None = None):
         """A ``foreachBatch`` function appending the batch's new orders."""
         def run(batch: DataFrame, batch_id: int) -> None:
-            new = staged_order_inserts(batch, orders, self.read(before=batch_id))
+            new = staged_order_inserts(batch, orders, self.read(before=batch_id), customers)
             new.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
         return run
 
 
-def start_order_ingest(staging: DataFrame, orders: DataFrame, log: InsertLog,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_order_ingest(staging: DataFrame, orders: DataFrame, log: InsertLog, checkpoint: str,
+                       available_now: bool = True, customers: DataFrame | None = None) -> StreamingQuery:
     """Insert staged orders of all clients into the orders table by client and client
     order id as staging rows arrive; orders already present are kept unchanged."""
-    rows = staging.select("staging_id", "client_id", "client_order_id", "amount", "ordered_at")
-    w = rows.writeStream.foreachBatch(log.append_batch(orders)) \
+    rows = staging.select("staging_id", "client_id", "client_order_id", "email", *ORDER_ATTRS)
+    w = rows.writeStream.foreachBatch(log.append_batch(orders, customers)) \
         .option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 

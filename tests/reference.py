@@ -10,10 +10,10 @@ import os
 
 import duckdb
 
-from bundlelytics.plans import analytics, bundles, catalog, experiment, ingest, stored, streams
+from bundlelytics.plans import analytics, bundles, catalog, experiment, ingest, shoppers, stored, streams
 from bundlelytics.sources.tables import TABLE_NAMES, table_path
 
-PLAN_MODULES = (catalog, ingest, bundles, experiment, analytics, stored, streams)
+PLAN_MODULES = (catalog, ingest, bundles, experiment, analytics, stored, shoppers, streams)
 
 
 def data_root(sf: str) -> str:
