@@ -1,10 +1,11 @@
 """Byte-level BPE written as Spark expressions, from a file of ranked tokens.
 
-Texts are read in chunks. Workers cut a chunk into words and list each distinct word once;
-Spark's higher-order functions then fold the ranked merges over the bytes of these words,
-looking ranks up in a literal table, and join the bytes of the found tokens again. Last, the
-chunk's texts are put together from their words. Nothing is shuffled, and a chunk's size
-bounds the memory whatever the corpus holds.
+Workers cut texts into words and list every distinct word once, in a row of its own, before the
+texts that hold it. Spark's higher-order functions then fold the ranked merges over the bytes
+of these words, looking ranks up in a literal table, and join the bytes of the found tokens
+again. Last, each text is put together from its words as the rows stream by. Nothing is
+shuffled, and no row holds more than one text or word. A worker keeps the words it has listed
+for the texts that follow, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from pyspark.sql import functions as F
 from bundlelytics.llm import textarrays as ta
 from bundlelytics.llm import wordcodes
 
-#: Bytes of text whose words are listed together, about; a longer text is a chunk of its own.
-CHUNK_BYTES = 24 << 20
+#: Words that a worker keeps.
+KEPT_WORDS = 400_000
 #: Bits of a token id in the numbers that the merges work on; 27 are left for a place in a word.
 ID_BITS = 18
 PLACE_MASK = (1 << 63 - ID_BITS) - (1 << ID_BITS)
 NO_UNION = ((1 << ID_BITS) - 1) << 63 - ID_BITS
-CHUNK = "words array<array<smallint>>, ids array<bigint>, sizes array<int>, places binary"
+ROWS = "word array<smallint>, token int, id bigint, places binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -121,79 +122,91 @@ def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as places in a list of their distinct words, one row a chunk."""
-
-    def row() -> pa.RecordBatch:
-        ends = np.cumsum([0, *map(len, words)])
-        symbols = np.frombuffer(b"".join(words), np.uint8).astype(np.int16)
-        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(symbols))
-        values = [np.concatenate(ids), np.concatenate(sizes), np.concatenate(places).astype(np.int32).tobytes()]
-        kinds = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed),
-                                           *(pa.array([v], k) for v, k in zip(values, kinds))], names=["words", "ids", "sizes", "places"])
-
-    known, at, words, ids, sizes, places, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], [], [], [], 0
-    for batch in batches:
-        for first, end in ta.runs(batch.column(1)):
-            points, bounds = ta.code_points(batch.column(1).slice(first, end - first))
-            if held and held + len(points) > CHUNK_BYTES:
-                yield row()
-                known, at, words, ids, sizes, places, held = known[:0], at[:0], [], [], [], [], 0
-            starts = wordcodes.piece_starts(points, bounds)
-            ends = np.append(starts[1:], len(points)).astype(np.int64)
-            distinct, example, word = np.unique(ta.span_hashes(points, starts, ends), return_index=True, return_inverse=True)
-            new = example[~np.isin(distinct, known)]
-            text = points.tobytes().decode("utf-32-le")
-            known = np.concatenate([known, distinct[~np.isin(distinct, known)]])
-            at = np.concatenate([at, len(words) + np.arange(len(new))])
-            order = np.argsort(known)
-            known, at = known[order], at[order]
-            words += [text[s:e].encode() for s, e in zip(starts[new].tolist(), ends[new].tolist())]
-            places.append(at[np.searchsorted(known, distinct)][word])
-            ids.append(batch.column(0).slice(first, end - first).to_numpy(zero_copy_only=False) if not batch.column(0).null_count
-                       else np.array(batch.column(0).slice(first, end - first).to_pylist(), object))
-            sizes.append(np.diff(np.searchsorted(starts, bounds)))
-            held += len(points)
-    if ids:
-        yield row()
+def _listed(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from texts to rows of two kinds: each new ``word``, with its ``token`` if the
+    whole word is one, and each text with its ``id`` and the numbers of its words as 32-bit
+    ``places``. Numbers begin anew after a row that has nothing at all."""
+    kinds = pa.schema([("word", pa.list_(pa.int16())), ("token", pa.int32()), ("id", pa.int64()), ("places", pa.binary())])
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in kinds], schema=kinds)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, at = np.zeros(0, np.int64), np.zeros(0, np.int32)  # hashes in order, and the words' numbers
+        for batch in batches:
+            for first, end in ta.runs(batch.column(1)):
+                points, bounds = ta.code_points(batch.column(1).slice(first, end - first))
+                starts = wordcodes.piece_starts(points, bounds)
+                ends = np.append(starts[1:], len(points)).astype(np.int64)
+                found, example, word = ta.distinct(ta.span_hashes(points, starts, ends).view(np.int64))
+                new = ~np.isin(found, known)
+                if len(known) and len(known) + new.sum() > KEPT_WORDS:
+                    known, at, new = known[:0], at[:0], np.ones(len(found), bool)
+                    yield rows(token=pa.nulls(1, pa.int32()))
+                text = points.tobytes().decode("utf-32-le")
+                words = [text[s:e].encode() for s, e in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
+                for k in range(0, len(words), 10_000):
+                    part = words[k:k + 10_000]
+                    symbols = pa.array(np.frombuffer(b"".join(part), np.uint8).astype(np.int16))
+                    yield rows(word=pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, part)]), pa.int32()), symbols),
+                               token=pa.array([ranks.get(w) for w in part], pa.int32()))
+                at = np.concatenate((at, len(known) + np.arange(len(words), dtype=np.int32)))
+                known = np.concatenate((known, found[new]))
+                order = np.argsort(known)
+                known, at = known[order], at[order]
+                places = at[np.searchsorted(known, found)][word]
+                cuts = np.searchsorted(starts, bounds).tolist()
+                yield rows(id=batch.column(0).slice(first, end - first), places=pa.array([places[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+
+    return listed
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts put together from the ids and bytes of their words."""
+    counts, ids, pieces = np.zeros(0, np.int64), np.zeros(0, object), np.zeros(0, object)
     for batch in batches:
-        for k in range(batch.num_rows):
-            ids, sizes, places, tokens, decoded = (batch.column(c)[k] for c in ("ids", "sizes", "places", "tokens", "decoded"))
-            count = np.diff(tokens.values.offsets.to_numpy()) if len(tokens) else np.zeros(0, np.int64)
-            listed = np.array([",".join(map(str, t)) for t in tokens.as_py()] + [""], object)
-            pieces = np.array([*decoded.as_py(), b""], object)
-            word = np.frombuffer(places.as_buffer(), np.int32)
-            bounds = np.concatenate(([0], np.cumsum(sizes.values.to_numpy())))
-            rows = []
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                own = word[a:b]
-                rows.append((int(count[own].sum()), hashlib.sha256(",".join(listed[own].tolist()).encode()).hexdigest(),
-                             hashlib.sha256(b"".join(pieces[own].tolist())).hexdigest()))
-            n, one, two = zip(*rows)
-            yield pa.RecordBatch.from_arrays([ids.values, pa.array(n, pa.int64()), pa.array(one), pa.array(two)],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        tokens, decoded, places = (batch.column(c) for c in ("tokens", "decoded", "places"))
+        kind = np.where(tokens.is_valid(), 0, np.where(places.is_valid(), 1, 2))
+        cuts = [0, *(np.flatnonzero(np.diff(kind)) + 1).tolist(), len(kind)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if kind[a] == 2:
+                counts, ids, pieces = counts[:0], ids[:0], pieces[:0]
+            elif kind[a] == 0:
+                more = tokens.slice(a, b - a).to_pylist()
+                counts = np.concatenate((counts, [len(t) for t in more]))
+                ids = np.concatenate((ids, np.array([",".join(map(str, t)) for t in more], object)))
+                pieces = np.concatenate((pieces, np.array([*decoded.slice(a, b - a).to_pylist(), b""], object)[:-1]))
+            else:
+                found = []
+                for k in range(a, b):
+                    own = np.frombuffer(places[k].as_buffer(), np.int32)
+                    found.append((int(counts[own].sum()), hashlib.sha256(",".join(ids[own].tolist()).encode()).hexdigest(),
+                                  hashlib.sha256(b"".join(pieces[own].tolist())).hexdigest()))
+                n, one, two = zip(*found)
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(n, pa.int64()), pa.array(one), pa.array(two)],
+                                                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def encoded_words(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every whole text of ``docs``, a row a chunk: its distinct ``words`` with their
-    ``tokens`` (ids) and ``decoded`` bytes; the ``ids`` of its texts, how many words each
-    has (``sizes``), and all words of all texts as 32-bit ``places`` in the list.
+    """Every whole text of ``docs`` and, before it, the words it is made of.
 
-    A null text is empty and has no words. Repeated ids keep a text each. Further columns of
-    ``docs`` are left out."""
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    tokens = rows.mapInArrow(_chunks, CHUNK).withColumn("tokens", word_token_ids(F.col("words"), ranks))
-    return tokens.withColumn("decoded", F.transform("tokens", lambda t: token_bytes(t, ranks)))
+    A row of a word has its ``tokens`` (ids) and ``decoded`` bytes. A row of a text has its ``id``
+    and ``places``: for each of its words, as 32-bit numbers, the place among the word rows since
+    the last row in which all is null, or since the first. The rows of a partition belong together
+    in this order. A null text is empty and has no words. Repeated ids keep a text each. Further
+    columns of ``docs`` are left out."""
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_listed(ranks), ROWS)
+    merged = F.when(F.col("word").isNotNull(), F.get(word_token_ids(F.array("word"), ranks), 0))
+    rows = rows.withColumn("tokens", F.when(F.col("token").isNotNull(), F.array("token")).otherwise(merged))
+    return rows.withColumn("decoded", F.when(F.col("tokens").isNotNull(), token_bytes(F.col("tokens"), ranks))).drop("word", "token")
 
 
 def corpus_byte_pairs(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every whole text of ``documents`` and decode it again: per document the number
     of ids, a digest of the ids joined by commas, and one of the decoded bytes."""
     ranks = read_ranks(ranks_path or wordcodes.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    chunks = encoded_words(spark.read.parquet(f"{root}/documents.parquet"), ranks)
-    return chunks.drop("words").mapInArrow(_digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    rows = encoded_words(spark.read.parquet(f"{root}/documents.parquet"), ranks)
+    return rows.mapInArrow(_digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

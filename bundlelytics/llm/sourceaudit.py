@@ -39,16 +39,6 @@ GATHERED = 500_000
 SOURCE_DIVERGENCE_SQL = (resources.files(__package__) / "source_divergence.sql").read_text(encoding="utf-8")
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values in order, a place of each, and for every value its number."""
-    order = np.argsort(values)
-    new = np.ones(len(values), bool)
-    new[1:] = np.diff(values[order]) != 0
-    number = np.empty(len(values), np.int64)
-    number[order] = np.cumsum(new) - 1
-    return values[order[new]], order[new], number
-
-
 def _text_terms(column: pa.Array, groups: np.ndarray) -> Iterator[pa.Table]:
     """The terms of texts by the ``groups`` that the texts belong to: ``group``, ``term``, how
     often it occurs (``n``) and in how many texts (``docs``). Terms are runs of letters and
@@ -59,12 +49,12 @@ def _text_terms(column: pa.Array, groups: np.ndarray) -> Iterator[pa.Table]:
         starts, ends, text = ta.word_spans(data, bounds, (data >= 128) | (data >= 97) & (data <= 122))
         if not len(starts):
             continue
-        distinct, example, word = _distinct(ta.span_hashes(data, starts, ends).view(np.int64))
+        distinct, example, word = ta.distinct(ta.span_hashes(data, starts, ends).view(np.int64))
         own = np.repeat(np.arange(end - first), np.diff(text))
         cells = np.sort(own * len(distinct) + word)
         cuts = np.flatnonzero(np.diff(cells, prepend=-1))
         times, cells = np.diff(cuts, append=len(cells)), cells[cuts]
-        kinds, _, place = _distinct(groups[first + cells // len(distinct)] * len(distinct) + cells % len(distinct))
+        kinds, _, place = ta.distinct(groups[first + cells // len(distinct)] * len(distinct) + cells % len(distinct))
         at = example[kinds % len(distinct)]
         sizes = ends[at] - starts[at]
         terms = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)),

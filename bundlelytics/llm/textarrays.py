@@ -91,6 +91,16 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, a place of each, and for every value its number."""
+    order = np.argsort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = np.diff(values[order]) != 0
+    number = np.empty(len(values), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return values[order[new]], order[new], number
+
+
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``values[s:s + c]`` for every start and count, one after the other."""
     counts = np.asarray(counts, np.int64)

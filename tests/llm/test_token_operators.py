@@ -62,8 +62,9 @@ def test_token_files_hold_all_documents_in_order(spark, docs):
 def test_byte_pairs_equal_the_plain_encoding(spark, docs):
     ranks = bytepairs.read_ranks(wordcodes.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    chunks = bytepairs.encoded_words(docs, ranks).drop("words")
-    rows = chunks.mapInArrow(bytepairs._digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string").collect()
+    read = lambda rows: rows.mapInArrow(bytepairs._digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string").collect()
+    rows = read(bytepairs.encoded_words(docs, ranks))
+    assert read(bytepairs.encoded_words(docs.limit(0), ranks)) == []
     digest = lambda data: hashlib.sha256(data).hexdigest()
     wanted = [(i, len(ids), digest(",".join(map(str, ids)).encode()), digest((t or "").encode()))
               for i, t in TEXTS for ids in [plain.encode_ordinary(t or "")]]
