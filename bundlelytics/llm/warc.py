@@ -67,11 +67,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, id_col: st
     pages = pages.withColumn("digest", payload_digest(F.col("payload")))
     headers = materialize(pages.select("page_id", "digest", F.octet_length("payload").alias("bytes")), "record-headers")
     total = headers.agg(F.sum("bytes")).first()[0] or 0
-    repeated = find_revisits(headers, least_bytes).select(F.col("digest").alias("_digest"), F.col("page_id").alias("_page"), "first_page", F.lit(True).alias("repeated"))
+    key = F.concat_ws(" ", "digest", "page_id")
+    repeated = find_revisits(headers, least_bytes).select(key.alias("key"), "first_page", F.lit(True).alias("repeated"))
     # Equal payloads of one page are numbered where they meet; the first of the first page is the response.
-    same = Window.partitionBy("digest", "page_id").orderBy("url")
-    records = pages.repartition(-(-total // FILE_BYTES) + 1, "digest", "page_id").withColumn("copy", F.row_number().over(same))
-    records = records.join(repeated, (F.col("digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("_page")), "left")
+    records = pages.select(key.alias("key"), "page_id", "url", "payload").repartition(-(-total // FILE_BYTES) + 1, "key")
+    records = records.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("url"))).join(repeated, "key", "left")
+    records = records.withColumn("digest", F.substring_index("key", " ", 1))
     revisit = F.coalesce(F.col("repeated") & ~(F.col("page_id").eqNullSafe(F.col("first_page")) & (F.col("copy") == 1)), F.lit(False))
     archive = uuid.uuid4().hex
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"))
