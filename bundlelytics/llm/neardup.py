@@ -1,13 +1,17 @@
-"""Near-duplicate documents by the overlap of their word shingles.
-
-Each of :data:`TREES` trees has :data:`DEPTH` minimum hashes of a document's shingles.
-Documents with the first :data:`LEAST_DEPTH` hashes of a tree in common form a region, whatever
-its size. First every document is compared with the smallest id that shares most regions
-with it, which joins groups of copies as stars. What is still apart in a region is then
-compared completely, each document with each: first by minimum hashes, which gives families
-of documents that may be similar, then within a family on the full sets. Large regions and
-families are dealt into tiles of bounded size, so that they spread over tasks, and a tile
-gives a tree of links rather than its pairs.
+"""Near-duplicate documents by the overlap of their word shingles, found with an LSH forest.
+
+Each of :data:`TREES` trees is an order of all documents by :data:`DEPTH` minimum hashes of their
+shingles, so that similar documents stand close together in most orders. A document is first
+compared with the neighbour that shares the longest prefixes with it, which joins groups of
+copies as stars. Documents that share :data:`LEAST_DEPTH` hashes of a tree form a region; regions
+of more than :data:`CROWDED` documents are divided by further hashes, each as deep as it needs.
+What is still apart in a region is then compared completely, each document with each: first by
+minimum hashes, which gives families of documents that may be similar, then within a family on
+the full sets. Large regions and families are dealt into tiles of bounded size, so that they
+spread over tasks, and a tile gives a tree of links rather than its pairs.
+
+Two documents with a similarity of 0.8 miss each other in all trees with a chance of 0.2 % if all
+their regions are as deep as can be, and of less than one in a million if none is divided.
 """
 
 from __future__ import annotations
@@ -24,13 +28,16 @@ from bundlelytics.llm import textarrays as ta
 from bundlelytics.llm.components import connected_components
 from bundlelytics.session import materialize
 
-TREES, DEPTH, LEAST_DEPTH = 16, 8, 3
-#: A document is first compared with a smallest id that at least this many trees bring it
-#: together with.
+TREES, DEPTH, LEAST_DEPTH = 21, 6, 3
+#: Regions of more documents are divided by their next hash.
+CROWDED = 1500
+#: A document is first compared with a neighbour that at least this many trees propose.
 LEAST_TREES = 2
-#: Similar documents agree in at least this many of the trees' 128 hashes: with a similarity
-#: of 0.8, fewer do in about one pair of twenty thousand.
-LEAST_EQUAL = 84
+#: Similar documents agree in at least this many of the trees' 126 hashes: with a similarity
+#: of 0.8, fewer do in about one pair of thirty thousand.
+LEAST_EQUAL = 82
+#: Bits of the filter that keeps most unwanted texts out of a shuffle; 64 of them make a row.
+FILTER_BITS = 1 << 24
 #: Documents, and shingles of full sets, in one part of a large group, about. A tile holds two
 #: parts at most.
 PART, PART_SHINGLES = 1500, 1_000_000
@@ -61,29 +68,108 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set, upper half of 64 bits."""
+    """For each hash function the last 16 bits of its smallest value over a set."""
     out = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
     for k in range(0, len(shingles), 2048):
         np.minimum(out, (shingles[k:k + 2048, None] * _FACTORS).min(axis=0), out=out)
-    return (out >> np.uint64(32)).astype(">u4")
+    return out.astype(np.uint16)
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, two sums that tell sets apart, the minimum hashes, and the last
-    byte of each as a ``sketch``."""
+    """``id``, ``n_shingles``, two sums that tell sets apart, and the minimum hashes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(s), s.sum(dtype=np.uint64), ta.mix(s + np.uint64(1)).sum(dtype=np.uint64), minimum_hashes(s).tobytes() if len(s) else None)
                     for s in shingle_sets(batch.column(1), words)]
             n, one, two, hashes = zip(*rows) if rows else ((), (), (), ())
-            sketches = [h and h[3::4] for h in hashes]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (one, two)),
-                 pa.array(hashes, pa.binary()), pa.array(sketches, pa.binary())],
-                names=["id", "n_shingles", "one", "two", "hashes", "sketch"])
+                [batch.column(0), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (one, two)), pa.array(hashes, pa.binary())],
+                names=["id", "n_shingles", "one", "two", "hashes"])
 
-    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, one bigint, two bigint, hashes binary, sketch binary")
+    return docs.mapInArrow(sign, "id bigint, n_shingles bigint, one bigint, two bigint, hashes binary")
+
+
+def _sketches(classes: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles`` and a ``sketch`` with the last byte of each minimum hash."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = pa.array([h[::2] for h in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], short], names=["id", "n_shingles", "sketch"])
+
+    return classes.select("id", "n_shingles", "hashes").mapInArrow(shorten, "id bigint, n_shingles bigint, sketch binary")
+
+
+def _trees(classes: DataFrame) -> DataFrame:
+    """A row for each document and tree: ``top`` holds the tree and its first three hashes,
+    ``rest`` the other three."""
+
+    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, TREES, 2, 3).astype(np.int64)
+            path = hashes[..., 0] << 32 | hashes[..., 1] << 16 | hashes[..., 2]
+            path[:, :, 0] |= np.arange(TREES) << 48
+            ids = np.repeat(batch.column(0).to_numpy(), TREES)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, path[:, :, 0].ravel(), path[:, :, 1].ravel())], names=["id", "top", "rest"])
+
+    return classes.select("id", "hashes").mapInArrow(lay, "id bigint, top bigint, rest bigint")
+
+
+def longest_prefixes(ids: np.ndarray, top: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each document of a sorted order the most hashes that it shares with another one, 0 if
+    they are fewer than :data:`LEAST_DEPTH`, and the smallest id of those that share as many."""
+    both = top[1:] == top[:-1]
+    share = np.where(both, LEAST_DEPTH, 0)
+    for bits in (32, 16, 0):
+        both = both & (rest[1:] >> bits == rest[:-1] >> bits)
+        share += both
+    depth, near = np.maximum(np.append(share, 0), np.append(0, share)), ids.copy()
+    for d in range(LEAST_DEPTH, DEPTH + 1):
+        starts = np.append(0, np.flatnonzero(share < d) + 1)
+        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.append(starts, len(ids))))
+        near = np.where(depth == d, least, near)
+    return depth, near
+
+
+def _neighbours(trees: DataFrame) -> DataFrame:
+    """The trees' rows in sorted order, each with its ``near`` neighbour and the ``depth`` of their
+    common prefix. Rows without one are left out, but for the ends of a batch, whose neighbours
+    may be in another."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                depth, near = longest_prefixes(*(c.to_numpy() for c in batch.columns))
+                keep = depth > 0
+                keep[[0, -1]] = True
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near), pa.array(depth)], names=["id", "top", "rest", "near", "depth"]).filter(pa.array(keep))
+
+    return trees.sort("top", "rest", "id").mapInArrow(walk, "id bigint, top bigint, rest bigint, near bigint, depth bigint")
+
+
+def _regions(orders: DataFrame) -> DataFrame:
+    """``id`` and ``region`` of each row: the documents with its first :data:`LEAST_DEPTH` hashes in
+    common, or with as many more as it takes to have no more than :data:`CROWDED` of them."""
+    at = {d: F.xxhash64(F.lit(d), "top", F.shiftright("rest", 16 * (DEPTH - d))) for d in range(LEAST_DEPTH, DEPTH)}
+    sizes = orders.select(F.explode(F.array(*at.values())).alias("region")).groupBy("region").agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.filter(F.col("size") > CROWDED).select("region"), "crowded")
+    region = F.xxhash64(F.lit(DEPTH), "top", "rest")
+    for d in reversed(at):
+        orders = orders.withColumn(f"at{d}", at[d]).join(crowded.select(F.col("region").alias(f"in{d}")), F.col(f"at{d}") == F.col(f"in{d}"), "left")
+        region = F.when(F.col(f"in{d}").isNull(), F.col(f"at{d}")).otherwise(region)
+    return orders.select("id", region.alias("region"))
+
+
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``wanted``. A filter of fixed size, with a bit for the hash
+    of each wanted id, drops most others before the texts are shuffled."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    word = F.floor(F.col("slot") / 64).alias("word")
+    bits = wanted.withColumn("slot", slot).select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    likely = docs.withColumn("slot", slot).select("*", word).join(F.broadcast(bits), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.select(*docs.columns).join(wanted, "id", "left_semi")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -197,8 +283,9 @@ def _ties(rows: DataFrame, percent: int | None = None) -> DataFrame:
 
 def _apart(rows: DataFrame) -> DataFrame:
     """The rows of regions with several components, each with its ``place`` and the ``parts`` of that."""
-    mixed = rows.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region")
-    return rows.join(mixed, "region", "left_semi").withColumn("place", F.col("region")).withColumn("parts", F.ceil(F.col("size") / PART))
+    found = rows.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    mixed = materialize(found.filter("x <> y").select("region", F.ceil(F.col("size") / PART).alias("parts")), "mixed")
+    return rows.join(mixed, "region").withColumnRenamed("region", "place")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,35 +300,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     signed = materialize(_signatures(docs, words), "signatures")
     same = ["n_shingles", "one", "two"]
     classes = materialize(signed.filter("n_shingles > 0 and id is not null").groupBy(*same)
-                          .agg(F.min("id").alias("first"), F.max("hashes").alias("hashes"), F.max("sketch").alias("sketch")), "equal-sets")
-
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    prefix = F.substring(F.col("hashes"), F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
-    placed = (classes.select(F.col("first").alias("id"), "n_shingles", "hashes", tree.alias("tree"))
-              .select("id", "n_shingles", "tree", prefix.alias("prefix")).withColumn("region", F.xxhash64("tree", F.substring("prefix", 1, 4 * LEAST_DEPTH))))
-    regions = placed.groupBy("region").agg(F.min("id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
-    shared = materialize(placed.join(regions, "region"), "regions")
-
-    votes = shared.filter("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_TREES)
-    stars = votes.groupBy("id").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("a")).select("a", F.col("id").alias("b"))
-    wanted = shared.select("id").distinct()
-    sets = materialize(_full_sets(docs.join(wanted, "id", "left_semi"), words).dropDuplicates(["id"]), "shingles")
+                          .agg(F.min("id").alias("id"), F.max("hashes").alias("hashes")), "equal-sets")
+
+    orders = materialize(_neighbours(_trees(classes)), "orders")
+    votes = orders.filter("id <> near").groupBy("id", "near").agg(F.count("*").alias("n"), F.sum("depth").alias("depth")).filter(F.col("n") >= LEAST_TREES)
+    stars = votes.groupBy("id").agg(F.max_by("near", F.struct("depth", -F.col("near"))).alias("a")).select("a", F.col("id").alias("b"))
+    wanted = materialize(orders.select("id").distinct(), "wanted")
+    sets = materialize(_full_sets(_texts_of(docs, wanted), words).dropDuplicates(["id"]), "shingles")
     links = materialize(_confirmed(stars, sets, percent), "near-links")
 
-    joined = shared.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "id"))
-    sketches = classes.select(F.col("first").alias("id"), "sketch")
+    sketches = materialize(_sketches(classes.join(wanted, "id", "left_semi")), "sketches")
+    joined = _regions(orders).join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+    joined = materialize(joined.withColumn("component", F.coalesce("component", "id")), "regions")
     maybe = _ties(_apart(joined).join(sketches, "id"))
     families = connected_components(materialize(maybe, "maybe-near")).select(F.col("node").alias("id"), F.col("component").alias("place"))
-    members = materialize(families.join(joined.select("id", "component", "n_shingles").distinct(), "id").join(sketches, "id"), "families")
+    members = materialize(families.join(joined.select("id", "component").distinct(), "id").join(sketches, "id"), "families")
     parts = F.greatest(F.ceil(F.count("*") / PART), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
-    large = members.groupBy("place").agg(parts.alias("parts")).filter("parts > 1")
-    members = members.join(F.broadcast(large), "place", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("bigint")))
+    large = materialize(members.groupBy("place").agg(parts.alias("parts")).filter("parts > 1"), "large-families")
+    members = members.join(large, "place", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("bigint")))
     links = links.union(materialize(_ties(members.join(sets, "id"), percent), "near-links"))
 
-    components = connected_components(links).withColumnRenamed("node", "first")
-    named = classes.drop("hashes", "sketch").join(components, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
-    found = signed.drop("hashes", "sketch").join(named, same, "left")
+    components = connected_components(links).withColumnRenamed("node", "id")
+    named = classes.drop("hashes").join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    found = signed.drop("hashes").join(named, same, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 

@@ -91,9 +91,40 @@ def test_copies_inside_a_large_family_are_found(spark):
 
 
 def test_regions_stay_whole_at_any_size(spark):
-    rows = [(1, 0, bytes(32), 10, 10, 30_000), (1, 0, bytes(31) + b"x", 11, 11, 30_000)]
-    region = spark.createDataFrame(rows, "region bigint, tree int, prefix binary, id bigint, component bigint, size bigint")
-    assert [(r.place, r.parts) for r in neardup._apart(region).collect()] == [(1, 20)] * 2
+    """However many documents share all hashes of a tree, they are one region, dealt into parts."""
+    same = spark.range(30_000).selectExpr("id", "5L as top", "6L as rest", "id as component")
+    region = neardup._regions(same).join(same.select("id", "component"), "id")
+    assert {(r.parts, r.n) for r in neardup._apart(region).groupBy("place", "parts").agg({"*": "count"}).toDF("place", "parts", "n").collect()} == {(20, 30_000)}
+
+
+def test_only_crowded_regions_are_divided(spark):
+    """Tree 1: few documents with three hashes in common. Tree 2: 2,000, of which 1,000 each share a fourth."""
+    few = spark.range(10).selectExpr("id", "1L << 48 as top", "id << 32 as rest")
+    many = spark.range(2000).selectExpr("id", "2L << 48 as top", "((id % 2) << 32) + id as rest")
+    sizes = neardup._regions(few.union(many)).groupBy("region").count().collect()
+    assert sorted(r["count"] for r in sizes) == [10, 1000, 1000]
+
+
+def test_longest_prefixes_match_brute_force():
+    rng = np.random.default_rng(1)
+    paths = sorted((*rng.integers(0, 3, 6).tolist(), k) for k in rng.permutation(300).tolist())
+    top, rest = (np.array([p[k] << 32 | p[k + 1] << 16 | p[k + 2] for p in paths]) for k in (0, 3))
+    common = lambda p, q: next((k for k in range(6) if p[k] != q[k]), 6)
+    depth, near = neardup.longest_prefixes(np.array([p[6] for p in paths]), top, rest)
+    for p, d, n in zip(paths, depth.tolist(), near.tolist()):
+        shared = {q[6]: common(p, q) for q in paths if q is not p}
+        assert d == (max(shared.values()) if max(shared.values()) >= 3 else 0)
+        assert n == min([p[6], *(i for i, c in shared.items() if d and c >= d)])
+
+
+def test_similar_pairs_meet_at_full_depth():
+    """Recall of the deepest regions: of pairs with a similarity of 0.8, nearly all share all hashes of a tree."""
+    rng, met = np.random.default_rng(2), 0
+    for _ in range(1000):
+        values = rng.integers(0, 1 << 63, 100, np.uint64)
+        a, b = (neardup.minimum_hashes(v).reshape(neardup.TREES, neardup.DEPTH) for v in (values[:90], values[10:]))
+        met += (a == b).all(axis=1).any()
+    assert met >= 985
 
 
 def test_long_chain_is_one_component(spark):
