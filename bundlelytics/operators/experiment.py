@@ -445,6 +445,32 @@ class ExperimentRun:
                              z.cast(T.DoubleType()).alias("z"))
 
 
+def _held_out_counts(views: DataFrame, bought: DataFrame, members: DataFrame) -> DataFrame:
+    """Per bundle: visitors with a view of a member, and those with a purchase of one at or after
+    their first view, from one row for each visitor and product in ``views`` and ``bought``.
+
+    A best seller is in a large share of the bundles and of the views, so their join would grow
+    with the square of the shop. Hence visitors of each bundle's busiest member are counted once
+    for each product. Only visitors of its other members are paired with the bundle, and they
+    correct that count by what they did with the busiest one."""
+    known = views.unionByName(bought.join(views.select("visitor_id").distinct(), "visitor_id", "left_semi"), allowMissingColumns=True) \
+        .groupBy("visitor_id", "product_id").agg(F.min("first_viewed").alias("first_viewed"), F.max("last_bought").alias("last_bought"))
+    known = materialize(known, "held-out-products")
+    viewed, buys = F.col("first_viewed").isNotNull(), F.col("last_bought") >= F.col("first_viewed")
+    alone = known.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(viewed).alias("visitors"), F.count_if(buys).alias("buyers"))
+    busiest = members.join(alone, "product_id").groupBy("bundle_id").agg(F.max(F.struct("n", "product_id", "visitors", "buyers")).alias("top"))
+    others = members.join(busiest.select("bundle_id", F.col("top.product_id").alias("busiest")), "bundle_id").filter("product_id <> busiest")
+    pairs = known.join(others, "product_id").groupBy("visitor_id", "bundle_id", "busiest").agg(
+        F.min("first_viewed").alias("first_viewed"), F.max("last_bought").alias("last_bought"))
+    top = known.select("visitor_id", F.col("product_id").alias("busiest"), F.col("first_viewed").alias("top_viewed"), F.col("last_bought").alias("top_bought"))
+    first, last = F.least("first_viewed", "top_viewed"), F.greatest("last_bought", "top_bought")
+    more = pairs.join(top, ["visitor_id", "busiest"], "left").groupBy("bundle_id").agg(
+        (F.count_if(first.isNotNull()) - F.count_if(F.col("top_viewed").isNotNull())).alias("visitors"),
+        (F.count_if(last >= first) - F.count_if(F.col("top_bought") >= F.col("top_viewed"))).alias("buyers"))
+    return busiest.select("bundle_id", "top.visitors", "top.buyers").unionByName(more).groupBy("bundle_id").agg(
+        F.sum("visitors").alias("control_visitors"), F.sum("buyers").alias("control_buyers"))
+
+
 def bundle_uplift(events: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
                   bundles: DataFrame, items: DataFrame, exp: Experiment) -> DataFrame:
     """Per bundle of the config: how often visitors who were shown it bought one of its
@@ -466,28 +492,32 @@ def bundle_uplift(events: DataFrame, orders: DataFrame, lines: DataFrame, produc
     ).select(arm_of("visitor_id", exp.control_suffixes).alias("arm"),
              F.lower("visitor_id").alias("visitor_id"), "product_ids", "bundle_ids", "event_time")
     shown = req.filter((F.col("arm") == "treatment") & (F.col("bundle_ids") != "")) \
-        .select("arm", "visitor_id", "event_time", F.explode(F.split("bundle_ids", ",")).alias("b")) \
-        .select("arm", "visitor_id", "event_time", F.trim("b").try_cast("bigint").alias("bundle_id")) \
-        .join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi")
-    held_out = req.filter((F.col("arm") == "control") & (F.col("bundle_ids") == "")) \
-        .join(member_ids, req.product_ids == member_ids.product_id) \
-        .select("arm", "visitor_id", "event_time", "bundle_id")
-    exposed = shown.unionByName(held_out).groupBy("arm", "visitor_id", "bundle_id").agg(
-        F.min("event_time").alias("first_exposed"))
+        .select("visitor_id", "event_time", F.explode(F.split("bundle_ids", ",")).alias("b")) \
+        .select("visitor_id", "event_time", F.trim("b").try_cast("bigint").alias("bundle_id")) \
+        .join(config_bundle_ids(bundles, exp), "bundle_id", "left_semi") \
+        .groupBy("visitor_id", "bundle_id").agg(F.min("event_time").alias("first_exposed"))
+    product_ids = member_ids.select("product_id").distinct()
+    views = req.filter((F.col("arm") == "control") & (F.col("bundle_ids") == "")) \
+        .select("visitor_id", F.col("product_ids").alias("product_id"), "event_time") \
+        .join(product_ids, "product_id", "left_semi") \
+        .groupBy("visitor_id", "product_id").agg(F.min("event_time").alias("first_viewed"))
     scoped = orders_in_scope(orders, exp).filter(F.col("visitor_id").isNotNull()
                                                  & (F.col("visitor_id") != ""))
-    bought = lines.select("order_key", "product_id").join(
+    bought = lines.select("order_key", "product_id").join(product_ids, "product_id", "left_semi").join(
         scoped.select("order_key", "visitor_id", "ordered_at"), "order_key") \
-        .join(member_ids, "product_id").groupBy("visitor_id", "bundle_id").agg(
-            F.max("ordered_at").alias("last_bought"))
-    buys = F.col("last_bought") >= F.col("first_exposed")
-    per = exposed.join(bought, ["visitor_id", "bundle_id"], "left").groupBy("bundle_id").agg(
-        F.count(F.when(F.col("arm") == "treatment", 1)).alias("treatment_visitors"),
-        F.count(F.when((F.col("arm") == "treatment") & buys, 1))
-        .alias("treatment_buyers"),
-        F.count(F.when(F.col("arm") == "control", 1)).alias("control_visitors"),
-        F.count(F.when((F.col("arm") == "control") & buys, 1))
-        .alias("control_buyers"))
+        .groupBy("visitor_id", "product_id").agg(F.max("ordered_at").alias("last_bought"))
+    # From a bundle shown to its few members: from a product bought to its bundles, a best
+    # seller would lead to most of them.
+    shown = materialize(shown, "shown-bundles")
+    buyers = shown.join(bought.select("visitor_id").distinct(), "visitor_id", "left_semi") \
+        .join(member_ids, "bundle_id").join(bought, ["visitor_id", "product_id"]) \
+        .filter(F.col("last_bought") >= F.col("first_exposed")).select("visitor_id", "bundle_id").distinct() \
+        .groupBy("bundle_id").agg(F.count(F.lit(1)).alias("treatment_buyers"))
+    treatment = shown.groupBy("bundle_id").agg(F.count(F.lit(1)).alias("treatment_visitors")).join(buyers, "bundle_id", "left")
+    counts = ("treatment_visitors", "treatment_buyers", "control_visitors", "control_buyers")
+    per = treatment.join(_held_out_counts(views, bought, member_ids), "bundle_id", "full") \
+        .select("bundle_id", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts]) \
+        .filter("treatment_visitors + control_visitors > 0")
     t_rate = F.try_divide(F.col("treatment_buyers").cast("double"), F.col("treatment_visitors"))
     c_rate = F.try_divide(F.col("control_buyers").cast("double"), F.col("control_visitors"))
     return per.select("bundle_id", "treatment_visitors", "treatment_buyers", "control_visitors",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from contextlib import contextmanager
 from decimal import Decimal
 
 from bundlelytics.sources.tables import SCHEMAS, Tables
@@ -24,3 +26,14 @@ def tables(spark, **rows):
     for name in SCHEMAS:
         t = t.with_table(name, frame(spark, name, rows.get(name, [])))
     return t
+
+
+@contextmanager
+def stopped_after(spark, seconds):
+    """Cancels all jobs after some time, so that work that grows too fast fails early."""
+    timer = threading.Timer(seconds, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bundlelytics.functions.columns import arm_of
 from bundlelytics.operators.experiment import ExperimentRun, bundle_uplift
 from bundlelytics.params import Experiment
-from frames import tables
+from frames import stopped_after, tables
 
 EXP = Experiment()
 # Made-up visitor ids: the last character decides the arm.
@@ -112,6 +112,32 @@ def test_uplift_counts_purchases_after_the_exposure(spark):
     assert buyers(dt.datetime(2026, 3, 25)) == (1, 1)
 
 
+def test_uplift_of_a_best_seller_in_every_bundle(spark):
+    """Made-up hold-out visitors view p0 and one other product, which every second one buys; p0
+    is in the bundle of each other product. Pairs of visitors and bundles would be 900 million."""
+    n = 30_000
+    t = tables(spark)
+    ids = spark.range(1, n + 1)
+    fill = lambda name, df: df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                        for f in getattr(t, name).schema])
+    visitor = F.concat("id", F.lit("-7")).alias("visitor_id")
+    product = F.concat(F.lit("p"), "id").alias("product_id")
+    at = lambda day: F.lit(dt.datetime(2026, 3, day))
+    request = ids.select(visitor, F.explode(F.array(F.lit("p0"), product)).alias("product_ids"), F.lit("").alias("bundle_ids"), F.lit(1).alias("client_id"),
+                         F.lit("bundle_request").alias("event_type"), F.lit(EXP.page_type).alias("page_type"), at(5).alias("event_time"))
+    bought = ids.filter("id % 2 = 0")
+    with stopped_after(spark, 120):
+        rows = bundle_uplift(
+            fill("storefront_events", request),
+            fill("shop_orders", bought.select(F.col("id").alias("order_key"), visitor, F.lit(1).alias("client_id"), F.lit("complete").alias("status"), at(6).alias("ordered_at"))),
+            fill("shop_order_lines", bought.select(F.col("id").alias("order_key"), product)),
+            fill("products", spark.range(n + 1).select(F.col("id").alias("product_key"), product, F.lit(101).alias("feed_id"))),
+            fill("bundles", ids.select(F.col("id").alias("bundle_id"), F.lit(11).alias("config_id"))),
+            fill("bundle_items", ids.select(F.col("id").alias("bundle_id"), F.explode(F.array(F.lit(0), "id")).alias("product_key"))), EXP)
+        found = {tuple(r) for r in rows.select(F.col("bundle_id") % 2, "treatment_visitors", "control_visitors", "control_buyers").distinct().collect()}
+    assert found == {(0, 0, n, 1), (1, 0, n, 0)}
+
+
 def test_arms_are_disjoint_on_the_sample(spark):
     from reference import data_root
     from bundlelytics.plans import experiment as PX
