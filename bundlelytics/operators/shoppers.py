@@ -24,8 +24,10 @@ def visitor_offers(events: DataFrame, orders: DataFrame, lines: DataFrame, produ
     affordable partners (``pairs`` of product keys) of what they viewed, without what they viewed
     or ever ordered. Offers that more viewed products lead to come first.
 
-    Partners are reduced to one row for each two shop product ids before they meet the views, so
-    rows grow with views times partners of a product, whatever the number of bundles."""
+    A best seller is viewed by a large share of the visitors and has as many partners. Hence of
+    the viewed product with the most partners, a visitor meets only the first ones in the order of
+    the offers: ``k``, and one more for each product that may have to be left out or that another
+    viewed product leads to. The latter are looked up among all its partners."""
     seen = events.filter((F.col("client_id") == client) & (F.col("event_type") == "product_view")
                          & (F.col("event_time") >= wall_clock(as_of - dt.timedelta(days=days))) & (F.col("event_time") < wall_clock(as_of)))
     seen = seen.select(_visitor().alias("visitor_id"), F.col("product_ids").alias("product_id")).filter("visitor_id is not null").distinct()
@@ -33,11 +35,26 @@ def visitor_offers(events: DataFrame, orders: DataFrame, lines: DataFrame, produ
     ids = products.select("product_key", "product_id")
     named = pairs.join(ids.toDF("anchor_key", "viewed"), "anchor_key").join(ids.toDF("partner_key", "product_id"), "partner_key") \
         .groupBy("viewed", "product_id").agg(F.max("best_count").alias("best_count"))
-    offers = seen.withColumnRenamed("product_id", "viewed").join(named, "viewed").groupBy("visitor_id", "product_id").agg(
-        F.count(F.lit(1)).alias("support"), F.max("best_count").alias("best_count"))
-    bought = orders.filter(F.col("client_id") == client).select("order_key", _visitor().alias("visitor_id")).filter("visitor_id is not null") \
+    place = F.row_number().over(Window.partitionBy("viewed").orderBy(F.col("best_count").desc_nulls_last(), "product_id"))
+    named = materialize(named.withColumn("place", place), "viewed-partners")
+    bought = orders.filter(F.col("client_id") == client).select("order_key", _visitor().alias("visitor_id")) \
+        .join(seen.select("visitor_id").distinct(), "visitor_id", "left_semi") \
         .join(lines.select("order_key", "product_id"), "order_key").select("visitor_id", "product_id")
-    offers = offers.join(seen.unionByName(bought), ["visitor_id", "product_id"], "left_anti")
+    known = materialize(seen.unionByName(bought).distinct(), "known-products")
+
+    leads = seen.withColumnRenamed("product_id", "viewed").join(named.groupBy("viewed").agg(F.count(F.lit(1)).alias("partners")), "viewed")
+    main = leads.groupBy("visitor_id").agg(F.max(F.struct("partners", "viewed")).alias("top")).select("visitor_id", F.col("top.viewed").alias("main"), "top.partners")
+    of_main = named.select(F.col("viewed").alias("main"), "product_id", F.col("best_count").alias("main_count"), "place")
+    others = leads.drop("partners").join(main, "visitor_id").filter("viewed <> main").join(named.drop("place"), "viewed") \
+        .groupBy("visitor_id", "main", "product_id").agg(F.count(F.lit(1)).alias("support"), F.max("best_count").alias("best_count")) \
+        .join(of_main, ["main", "product_id"], "left")
+    others = materialize(others.select("visitor_id", "product_id", (F.col("support") + F.when(F.col("place").isNull(), 0).otherwise(1)).alias("support"),
+                                       F.greatest("best_count", "main_count").alias("best_count")), "offers-of-others")
+    taken = known.select("visitor_id").unionByName(others.select("visitor_id")).groupBy("visitor_id").agg(F.count(F.lit(1)).alias("taken"))
+    first = main.join(taken, "visitor_id").select("visitor_id", "main", F.explode(F.sequence(F.lit(1), F.least("partners", F.col("taken") + k).cast("int"))).alias("place")) \
+        .join(of_main, ["main", "place"]).select("visitor_id", "product_id", F.lit(1).cast("bigint").alias("support"), F.col("main_count").alias("best_count")) \
+        .join(others, ["visitor_id", "product_id"], "left_anti")
+    offers = others.unionByName(first).join(known, ["visitor_id", "product_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("visitor_id").orderBy(F.col("support").desc(), F.col("best_count").desc_nulls_last(), "product_id"))
     return offers.withColumn("rank", rank).filter(F.col("rank") <= k).select("visitor_id", "rank", "product_id", "support", "best_count")
 

@@ -4,13 +4,15 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from bundlelytics.operators import shoppers as SH
 from bundlelytics.plans import stored as S
 from bundlelytics.sources.snapshots import write_table
 from bundlelytics.sources.store import TableStore
 from bundlelytics.sources.tables import SCHEMAS
 from bundlelytics.streaming import jobs as J
-from frames import T0, frame, tables
+from frames import T0, frame, stopped_after, tables
 
 CUT = dt.datetime(2026, 4, 1)
 
@@ -41,6 +43,24 @@ def test_offers_leave_out_what_a_visitor_knows(spark):
     assert sorted(map(tuple, found.collect())) == [("v", 1, "p3", 2, 1), ("v", 2, "p4", 1, 5), ("w", 1, "p2", 1, 9), ("w", 2, "p5", 1, 2)]
 
 
+def test_offers_after_a_best_seller_with_many_partners(spark):
+    """Made-up visitors view p0, which has every other product as partner, and one more product,
+    whose partner is the least of those. Visitors times partners would be 900 million."""
+    n = 30_000
+    ids = spark.range(1, n + 1)
+    t = tables(spark)
+    views = ids.select(F.lit(1).alias("client_id"), F.concat(F.lit("v"), "id").alias("visitor_id"), F.lit("product_view").alias("event_type"),
+                       F.explode(F.array(F.lit("p0"), F.concat(F.lit("p"), "id"))).alias("product_ids"), F.lit(T0).alias("event_time"))
+    products = spark.range(n + 1).select(F.col("id").alias("product_key"), F.concat(F.lit("p"), "id").alias("product_id"))
+    pairs = ids.selectExpr("0L anchor_key", "id partner_key", "id best_count").union(ids.selectExpr("id", "1L", "0L"))
+    with stopped_after(spark, 120):
+        found = SH.visitor_offers(views, t.shop_orders, t.shop_order_lines, products, pairs, 1, T0 + dt.timedelta(days=1), k=2)
+        found = found.filter("visitor_id in ('v1', 'v5', 'v30000')").collect()
+    assert sorted(map(tuple, found)) == [
+        ("v1", 1, "p30000", 1, 30000), ("v1", 2, "p29999", 1, 29999), ("v30000", 1, "p1", 2, 1), ("v30000", 2, "p29999", 1, 29999),
+        ("v5", 1, "p1", 2, 1), ("v5", 2, "p30000", 1, 30000)]
+
+
 def test_customers_with_one_email_are_one_shopper(spark):
     day = lambda m: dt.datetime(2026, m, 5)
     order = lambda k, c, m, status="Complete": {"order_key": k, "client_id": 1, "client_order_id": f"o{k}", "customer_id": c, "ordered_at": day(m), "amount": D(10), "status": status}
