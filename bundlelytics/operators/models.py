@@ -82,31 +82,46 @@ def bundle_purchase_propensity(events: DataFrame, bundle_orders: DataFrame, orde
 PAIRED_ITEMS = 1000
 
 
-def _together(sequences: DataFrame, min_support: int) -> DataFrame:
-    """``(client_id, a, b, w)`` for every ordered pair of distinct items of each sequence
-    ``(client_id, seq)``, whatever the order and number of its rows.
-
-    Items in fewer than ``min_support`` sequences can't reach that support in a pair and
-    are dropped first. One side of the self-join is dealt into buckets by the size of the
-    sequence and the other repeated for each, so a huge order is spread over tasks."""
+def _shared_sequences(sequences: DataFrame) -> DataFrame:
+    """The distinct rows of all sequences ``(client_id, seq)`` of two items or more, with their
+    number ``n``, whatever the order and number of rows. A single item has no partner."""
     rows = sequences.filter(F.col("item").isNotNull()).distinct()
-    often = rows.groupBy("client_id", "item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_support).drop("n")
-    rows = rows.join(often, ["client_id", "item"], "left_semi")
     sizes = rows.groupBy("client_id", "seq").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rows = rows.join(sizes, ["client_id", "seq"]).withColumn("buckets", F.ceil(F.col("n") / PAIRED_ITEMS).cast("int"))
+    return rows.join(sizes, ["client_id", "seq"])
+
+
+def _together(shared: DataFrame, min_support: int) -> DataFrame:
+    """``(client_id, a, b, weight, support)`` for every two items ``a < b`` that share at least
+    ``min_support`` sequences.
+
+    Items in fewer sequences can't reach that support in a pair and are dropped first. One side
+    of the self-join is dealt into buckets by the size of the sequence and the other repeated
+    for each, so a huge order is spread over tasks."""
+    often = shared.groupBy("client_id", "item").agg(F.count(F.lit(1)).alias("times")).filter(F.col("times") >= min_support).drop("times")
+    rows = shared.join(often, ["client_id", "item"], "left_semi").withColumn("buckets", F.ceil(F.col("n") / PAIRED_ITEMS).cast("int"))
     left = rows.select("client_id", "seq", F.col("item").alias("a"), "w", F.pmod(F.hash("item"), F.col("buckets")).alias("bucket"))
     right = rows.select("client_id", "seq", F.col("item").alias("b"),
                         F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
-    return left.join(right, ["client_id", "seq", "bucket"]).filter("a <> b").select("client_id", "a", "b", "w")
-
-
-def _joint_weights(sequences: DataFrame) -> DataFrame:
-    """``(client_id, item, w)``: the weight of all pairs of each item, rare partners included,
-    from the sizes of its sequences."""
-    rows = sequences.filter(F.col("item").isNotNull()).distinct()
-    sizes = rows.groupBy("client_id", "seq").agg((F.count(F.lit(1)) - 1).alias("others"))
-    return rows.join(sizes.filter("others > 0"), ["client_id", "seq"]) \
-        .groupBy("client_id", "item").agg(F.sum(F.col("w") * F.col("others")).alias("w"))
+    return left.join(right, ["client_id", "seq", "bucket"]).filter("a < b").groupBy("client_id", "a", "b").agg(
+        F.sum("w").alias("weight"), F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support)
+
+
+def _bundled_together(pairs: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
+    """Those ``(client_id, a, b)`` of ``pairs`` that share a bundle.
+
+    Each pair is followed from the product in fewer bundles to the other one: a best seller is
+    in a large share of the bundles and has as many partners."""
+    held = products.select("client_id", F.col("product_id").alias("item"), "product_key").join(items, "product_key") \
+        .select("client_id", "item", "bundle_id").distinct()
+    held = materialize(held, "held-products")
+    times = held.groupBy("client_id", "item").agg(F.count(F.lit(1)).alias("times"))
+    both = pairs.select("client_id", "a", "b").join(times.toDF("client_id", "a", "a_times"), ["client_id", "a"]) \
+        .join(times.toDF("client_id", "b", "b_times"), ["client_id", "b"])
+    a_first = F.col("a_times") <= F.col("b_times")
+    both = both.select("client_id", "a", "b", F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("item"),
+                       F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("other"))
+    return both.join(held, ["client_id", "item"]).join(held.withColumnRenamed("item", "other"), ["client_id", "other", "bundle_id"], "left_semi") \
+        .select("client_id", "a", "b").distinct()
 
 
 def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
@@ -127,27 +142,18 @@ def partner_affinity(events: DataFrame, lines: DataFrame, orders: DataFrame,
         .select("client_id", F.concat_ws("|", F.lit("o"), F.col("order_key").cast("string"))
                 .alias("seq"), F.col("product_id").alias("item"),
                 F.lit(float(purchase_weight)).alias("w"))
-    sequences = views.unionByName(bought)
-    both = _together(sequences, min_support)
-    pair = materialize(both.groupBy("client_id", "a", "b").agg(
-        F.sum("w").alias("weight"), F.count(F.lit(1)).alias("support")), "affinity")
-    joint = materialize(_joint_weights(sequences), "joint-weights")
+    shared = materialize(_shared_sequences(views.unionByName(bought)), "shared-sequences")
+    pair = materialize(_together(shared, min_support), "affinity")
+    # The weight of all pairs of an item, with rare partners too, follows from its sequences' sizes.
+    joint = materialize(shared.groupBy("client_id", "item").agg(F.sum(F.col("w") * (F.col("n") - 1)).alias("w")), "joint-weights")
     out_w = joint.select("client_id", F.col("item").alias("a"), F.col("w").alias("wa"))
     in_w = joint.select("client_id", F.col("item").alias("b"), F.col("w").alias("wb"))
     total = joint.groupBy("client_id").agg(F.sum("w").alias("wt"))
-    scored = pair.filter(F.col("support") >= min_support) \
-        .join(out_w, ["client_id", "a"]).join(in_w, ["client_id", "b"]).join(total, "client_id") \
+    # Pairs that already share a bundle need no proposal.
+    fresh = pair.join(_bundled_together(pair, products, items), ["client_id", "a", "b"], "left_anti")
+    fresh = fresh.unionByName(fresh.select("client_id", F.col("b").alias("a"), F.col("a").alias("b"), "weight", "support"))
+    fresh = fresh.join(out_w, ["client_id", "a"]).join(in_w, ["client_id", "b"]).join(total, "client_id") \
         .withColumn("lift", F.col("weight") * F.col("wt") / (F.col("wa") * F.col("wb")))
-    # Leave out pairs that already share a bundle: anchor's bundles, then partner's key.
-    keyed = products.select("client_id", "product_id", "product_key").distinct()
-    member = items.select("bundle_id", "product_key").distinct()
-    a_b = scored.select("client_id", "a", "b").join(
-        keyed.withColumnRenamed("product_id", "a"), ["client_id", "a"]) \
-        .join(member, "product_key").drop("product_key")
-    together = a_b.join(keyed.withColumnRenamed("product_id", "b"), ["client_id", "b"]) \
-        .join(member, ["bundle_id", "product_key"], "left_semi") \
-        .select("client_id", "a", "b").distinct()
-    fresh = scored.join(together, ["client_id", "a", "b"], "left_anti")
     w = Window.partitionBy("client_id", "a").orderBy(F.col("lift").desc(), F.col("weight").desc(), "b")
     top = fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.select("client_id", F.col("a").alias("product_id"), F.col("b").alias("partner_id"),

@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from decimal import Decimal as D
 
 import duckdb
+from pyspark.sql import functions as F
 
 from bundlelytics.operators import mining as MI
 from bundlelytics.operators import models as MO
 from bundlelytics.plans import analytics as PA
 from bundlelytics.plans import experiment as PX
 from bundlelytics.sources.tables import table_path
-from frames import tables
+from frames import stopped_after, tables
 from reference import data_root
 
 
@@ -187,6 +188,23 @@ def test_affinity_lift_counts_pairs_with_rare_products(spark):
     assert {(r.product_id, r.partner_id): r.lift for r in rows} == {("a", "b"): 2 * 10 / (4 * 2), ("b", "a"): 2 * 10 / (4 * 2)}
 
 
+def test_affinity_of_a_best_seller_bundled_with_every_partner(spark):
+    """Product p0 is ordered and bundled with each other product, and ordered with x alone. From
+    its partners to all of its bundles would be 900 million rows."""
+    n = 30_000
+    t = tables(spark)
+    ids = spark.range(1, n + 1)
+    name = F.concat(F.lit("p"), F.col("id")).alias("product_id")
+    orders = spark.range(2 * n + 2).select(F.col("id").alias("order_key"), F.lit(1).cast("bigint").alias("client_id"))
+    other = F.when(F.col("order_key") < 2, "x").otherwise(F.concat(F.lit("p"), F.floor(F.col("order_key") / 2)))
+    lines = orders.select("order_key", F.explode(F.array(F.lit("p0"), other)).alias("product_id"))
+    products = spark.range(n + 1).select(F.lit(1).cast("bigint").alias("client_id"), F.col("id").alias("product_key"), name)
+    items = ids.select(F.col("id").alias("bundle_id"), F.explode(F.array(F.lit(0).cast("bigint"), "id")).alias("product_key"))
+    with stopped_after(spark, 120):
+        rows = MO.partner_affinity(t.storefront_events, lines, orders, products, t.bundles, items).collect()
+    assert {(r.product_id, r.partner_id, r.transitions) for r in rows} == {("p0", "x", 6), ("x", "p0", 6)}
+
+
 def test_frequent_itemsets_grow_only_from_frequent_subsets(spark):
     root = data_root("sf0.001")
     sets = PA.mine_frequent_itemsets(spark, root, min_support=2).collect()
