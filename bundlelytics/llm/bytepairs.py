@@ -1,17 +1,17 @@
-"""Byte-level BPE written as Spark expressions, from a file of ranked tokens.
+"""Byte-level BPE of whole texts, from a file of ranked tokens.
 
 Workers cut texts into words and list every distinct word once, in a row of its own, before the
-texts that hold it. Spark's higher-order functions then fold the ranked merges over the bytes
-of these words, looking ranks up in a literal table, and join the bytes of the found tokens
-again. Last, each text is put together from its words as the rows stream by. Nothing is
-shuffled, and no row holds more than one text or word. A worker keeps the words it has listed
-for the texts that follow, up to a fixed number.
+texts that hold it. The ranked merges run over the bytes of many new words at a time. Spark joins
+the bytes of the found tokens again, and last, each text is put together from its words as the
+rows stream by. Nothing is shuffled, and no row holds more than one text or word. A worker keeps
+the words it has listed for the texts that follow, up to a fixed number.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import json
 from collections.abc import Callable, Iterator
 
@@ -25,11 +25,14 @@ from bundlelytics.llm import wordcodes
 
 #: Words that a worker keeps.
 KEPT_WORDS = 400_000
-#: Bits of a token id in the numbers that the merges work on; 27 are left for a place in a word.
+#: Longer words, in bytes, are merged one by one, in a time that hardly grows faster than they do.
+LONG_WORD = 200
+#: Bytes of words that are merged together.
+MERGED_BYTES = 1 << 18
+#: Bits of a token id in the entries of :class:`Merges`.
 ID_BITS = 18
-PLACE_MASK = (1 << 63 - ID_BITS) - (1 << ID_BITS)
-NO_UNION = ((1 << ID_BITS) - 1) << 63 - ID_BITS
-ROWS = "word array<smallint>, token int, id bigint, places binary"
+NO_UNION = 1 << 62
+ROWS = "tokens array<int>, id bigint, places binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,79 +41,109 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is named."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def pair_table(ranks: dict[bytes, int]) -> tuple[list[int], list[int]]:
-    """Which tokens unite to a third, as two lists in which a pair is found without a search.
-
-    The entry of the pair ``(left, right)`` is in the second list at the place that the first
-    one gives for ``left``, plus ``right``; it holds ``left`` and, in its lower bits, the rank
-    of the union. Free entries hold -1."""
-    unions: dict[int, list[tuple[int, int]]] = {}
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                unions.setdefault(left, []).append((right, rank))
-    width = max(ranks.values()) + 1
-    entries = np.full(8 * sum(map(len, unions.values())) + 2 * width, -1)
-    places, rng = [0] * width, np.random.default_rng(1)
-    for left in sorted(unions, key=lambda x: -len(unions[x])):
-        right, rank = np.array(unions[left]).T
-        place = 0
-        while (entries[place + right] >= 0).any():
-            place = int(rng.integers(len(entries) - width))
-        places[left] = place
-        entries[place + right] = (left << ID_BITS) + rank
-    return places, entries.tolist()
-
-
-def word_token_ids(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of each of ``words``, which are arrays of bytes (0 to 255): the ranked
-    merges, lowest rank and leftmost first.
-
-    The state of the fold is one number for each part of the word: the rank of its union with
-    the next part, its place, and its own id, from the highest bits to the lowest. The least
-    number is thus the next merge, and the rank of a union is the id of the new part."""
-    places, entries = pair_table(ranks)
-    single = [ranks[bytes([b])] for b in range(256)]
-    tables = F.from_json(F.lit(json.dumps({"places": places, "entries": entries, "single": single})),
-                         "places array<int>, entries array<bigint>, single array<bigint>")
-    return _with(tables, lambda t: F.transform(words, lambda word: _merged(word, t["places"], t["entries"], t["single"])))
-
-
-def _merged(word: Column, places: Column, entries: Column, single: Column) -> Column:
-    """The fold over one word, with the tables of :func:`pair_table` and the ids of single bytes."""
-    mask, none = F.lit((1 << ID_BITS) - 1).cast("bigint"), F.lit(NO_UNION).cast("bigint")
-    own = lambda part: part.bitwiseAND(mask)
-
-    def union(left: Column, right: Column) -> Column:
-        """The rank of two ids' union in the highest bits; :data:`NO_UNION` if there is none."""
-        entry = F.get(entries, F.get(places, left.cast("int")) + right.cast("int"))
-        return _with(entry, lambda e: F.when(F.shiftright(e, ID_BITS) == left, F.shiftleft(e.bitwiseAND(mask), 63 - ID_BITS)).otherwise(none))
-
-    def merge(parts: Column, _: Column) -> Column:
-        def at(place: Column) -> Column:  # place from 1
-            least = F.get(parts, place - 1)
-            new = F.shiftright(least, 63 - ID_BITS)
-            spot = least.bitwiseAND(F.lit(PLACE_MASK).cast("bigint"))
-            after = F.when(place + 1 < F.size(parts), union(new, own(F.get(parts, place + 1)))).otherwise(none)
-            merged = F.array(after + spot + new)
-            before = lambda p: F.array(union(own(p), new) + p.bitwiseAND(F.lit(PLACE_MASK | ((1 << ID_BITS) - 1)).cast("bigint")))
-            rest = F.slice(parts, place + 2, F.size(parts))
-            return F.when(place == 1, F.concat(merged, rest)).otherwise(
-                F.concat(F.slice(parts, F.lit(1), place - 2), before(F.get(parts, place - 2)), merged, rest))
-
-        least = F.array_min(parts)
-        return F.when(least >= none, parts).otherwise(_with(F.array_position(parts, least).cast("int"), at))
-
-    ids = F.transform(word, lambda b: F.get(single, b.cast("int")))
-    start = _with(ids, lambda x: F.transform(x, lambda p, i: p + F.shiftleft(i.cast("bigint"), ID_BITS)
-                                             + F.when(i + 1 < F.size(x), union(p, F.get(x, i + 1))).otherwise(none)))
-    return F.aggregate(F.slice(word, 2, F.size(word)), start, merge, lambda parts: F.transform(parts, lambda p: own(p).cast("int")))
+class Merges:
+    """The ranked merges of a vocabulary: lowest rank and leftmost first.
+
+    Which tokens unite to a third is found without a search: the entry of the pair
+    ``(left, right)`` stands at the place of ``left`` plus ``right``, and holds ``left`` and, in
+    its lower bits, the rank of the union, which is also its id. Free entries hold -1."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        unions: dict[int, list[tuple[int, int]]] = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    unions.setdefault(left, []).append((right, rank))
+        self.ranks = ranks
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.width = max(ranks.values()) + 1  # as an id: the edge before a word
+        self.entries = np.full(8 * sum(map(len, unions.values())) + 2 * self.width, -1)
+        self.places = np.zeros(self.width + 1, np.int64)
+        rng = np.random.default_rng(1)
+        for left in sorted(unions, key=lambda x: -len(unions[x])):
+            right, rank = np.array(unions[left]).T
+            place = 0
+            while (self.entries[place + right] >= 0).any():
+                place = int(rng.integers(len(self.entries) - self.width))
+            self.places[left] = place
+            self.entries[place + right] = (left << ID_BITS) + rank
+
+    def _steps(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For each pair, the rank of its union and below it the place; right is -1 after a word."""
+        entry = self.entries[self.places[left] + right]
+        return np.where((entry >> ID_BITS == left) & (right >= 0), (entry & (1 << ID_BITS) - 1) << 32 | at, NO_UNION)
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The ids of one word, with the next merge on top of a heap."""
+        ids = [*self.single[np.frombuffer(word, np.uint8)].tolist(), -1]
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        rank = lambda i, k: int(self._steps(np.int64(ids[i]), np.int64(ids[k]), np.int64(i)))
+        steps = self._steps(np.array(ids[:-1]), np.array(ids[1:]), np.arange(len(word)))
+        heap = [(step, ids[i], ids[i + 1]) for i, step in enumerate(steps.tolist()) if step < NO_UNION]
+        heapq.heapify(heap)
+        while heap:
+            step, left, right = heapq.heappop(heap)
+            i = step & 0xFFFFFFFF
+            k = after[i]
+            if ids[i] != left or ids[k] != right:
+                continue  # one of the two has been merged since
+            ids[i], ids[k], after[i] = step >> 32, -2, after[k]
+            before[after[i]] = i
+            for one in (before[i], i):
+                if one >= 0 and (new := rank(one, after[one])) < NO_UNION:
+                    heapq.heappush(heap, (new, ids[one], ids[after[one]]))
+        return [i for i in ids if i >= 0]
+
+    def _merge_many(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, one after the other, and how many each has. A column holds a word;
+        each pass makes one merge in all of them."""
+        sizes = np.array([len(w) for w in words])
+        n, top = len(words), int(sizes.max())
+        ids = np.full((n, top + 2), -1)
+        ids[:, 0] = self.width
+        ids[:, 1:-1][np.arange(top) < sizes[:, None]] = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        ids = np.ascontiguousarray(ids.T)
+        place = np.repeat(np.arange(top + 2)[:, None], n, axis=1)
+        after, before = place + 1, place - 1
+        steps = np.full((top + 2, n), NO_UNION)
+        steps[1:-1] = np.where(ids[1:-1] >= 0, self._steps(ids[1:-1], ids[2:], place[1:-1]), NO_UNION)
+        while True:
+            least = steps.min(axis=0)
+            c = np.flatnonzero(least < NO_UNION)
+            if not len(c):
+                break
+            i, new = least[c] & 0xFFFFFFFF, least[c] >> 32
+            k, h = after[i, c], before[i, c]
+            following = after[k, c]
+            ids[i, c], ids[k, c], steps[k, c] = new, -2, NO_UNION
+            after[i, c], before[following, c] = following, i
+            steps[i, c] = self._steps(new, ids[following, c], i)
+            steps[h, c] = self._steps(ids[h, c], new, h)
+        kept = ids[1:].T
+        return kept[kept >= 0], (kept >= 0).sum(axis=1)
+
+    def encode(self, words: list[bytes]) -> pa.ListArray:
+        """The token ids of each word."""
+        found: list = [None] * len(words)
+        rest = []
+        for i, word in enumerate(words):
+            token = self.ranks.get(word)
+            if token is not None:
+                found[i] = [token]
+            elif len(word) > LONG_WORD:
+                found[i] = self._merge_long(word)
+            else:
+                rest.append(i)
+        rest.sort(key=lambda i: len(words[i]))
+        while rest:
+            n = max(1, MERGED_BYTES // len(words[rest[-1]]))
+            part, rest = rest[-n:], rest[:-n]
+            ids, counts = self._merge_many([words[i] for i in part])
+            ids, ends = ids.tolist(), np.cumsum(counts).tolist()
+            for i, start, end in zip(part, [0, *ends], ends):
+                found[i] = ids[start:end]
+        return pa.array(found, pa.list_(pa.int32()))
 
 
 def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -122,11 +155,11 @@ def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
-def _listed(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from texts to rows of two kinds: each new ``word``, with its ``token`` if the
-    whole word is one, and each text with its ``id`` and the numbers of its words as 32-bit
-    ``places``. Numbers begin anew after a row that has nothing at all."""
-    kinds = pa.schema([("word", pa.list_(pa.int16())), ("token", pa.int32()), ("id", pa.int64()), ("places", pa.binary())])
+def _listed(merges: Merges) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from texts to rows of two kinds: the ``tokens`` of each new word, and each text
+    with its ``id`` and the numbers of its words as 32-bit ``places``. Numbers begin anew after a
+    row that has nothing at all."""
+    kinds = pa.schema([("tokens", pa.list_(pa.int32())), ("id", pa.int64()), ("places", pa.binary())])
 
     def rows(**columns: pa.Array) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -143,14 +176,12 @@ def _listed(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 new = ~np.isin(found, known)
                 if len(known) and len(known) + new.sum() > KEPT_WORDS:
                     known, at, new = known[:0], at[:0], np.ones(len(found), bool)
-                    yield rows(token=pa.nulls(1, pa.int32()))
+                    yield rows(tokens=pa.nulls(1, pa.list_(pa.int32())))
                 text = points.tobytes().decode("utf-32-le")
                 words = [text[s:e].encode() for s, e in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
+                tokens = merges.encode(words)
                 for k in range(0, len(words), 10_000):
-                    part = words[k:k + 10_000]
-                    symbols = pa.array(np.frombuffer(b"".join(part), np.uint8).astype(np.int16))
-                    yield rows(word=pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, part)]), pa.int32()), symbols),
-                               token=pa.array([ranks.get(w) for w in part], pa.int32()))
+                    yield rows(tokens=tokens.slice(k, 10_000))
                 at = np.concatenate((at, len(known) + np.arange(len(words), dtype=np.int32)))
                 known = np.concatenate((known, found[new]))
                 order = np.argsort(known)
@@ -198,10 +229,8 @@ def encoded_words(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
     the last row in which all is null, or since the first. The rows of a partition belong together
     in this order. A null text is empty and has no words. Repeated ids keep a text each. Further
     columns of ``docs`` are left out."""
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_listed(ranks), ROWS)
-    merged = F.when(F.col("word").isNotNull(), F.get(word_token_ids(F.array("word"), ranks), 0))
-    rows = rows.withColumn("tokens", F.when(F.col("token").isNotNull(), F.array("token")).otherwise(merged))
-    return rows.withColumn("decoded", F.when(F.col("tokens").isNotNull(), token_bytes(F.col("tokens"), ranks))).drop("word", "token")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_listed(Merges(ranks)), ROWS)
+    return rows.withColumn("decoded", F.when(F.col("tokens").isNotNull(), token_bytes(F.col("tokens"), ranks)))
 
 
 def corpus_byte_pairs(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Word encoding, packed token files, byte pairs and packing, against the plain libraries."""
 
 import hashlib
+import time
 import zlib
 
 import numpy as np
@@ -71,6 +72,18 @@ def test_byte_pairs_equal_the_plain_encoding(spark, docs):
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, wanted))
 
 
+def test_merges_equal_the_plain_encoding_fast_and_in_long_words():
+    ranks = bytepairs.read_ranks(wordcodes.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    plain = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    merges, rng = bytepairs.Merges(ranks), np.random.default_rng(1)
+    # Made-up words of frequent letters; the last ones are longer than those merged together.
+    words = ["".join(rng.choice(list("aeinrstoldé中 "), n)) for n in [*rng.integers(1, 30, 5000), 199, 201, 3000]] + ["a" * 5000, "ab" * 150]
+    assert merges.encode([w.encode() for w in words]).to_pylist() == [plain.encode_ordinary(w) for w in words]
+    start = time.process_time()
+    assert len(merges.encode([b"ab" * 100_000])) == 1
+    assert time.process_time() - start < 30  # a step over the whole word for each merge takes minutes
+
+
 def test_plan_uses_every_length_once():
     lengths = np.minimum(64, np.random.default_rng(1).lognormal(3, 1, 4000).astype(int) + 1)
     counts = np.bincount(lengths, minlength=65)
