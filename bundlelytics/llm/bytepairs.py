@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,25 +126,22 @@ class Merges:
 
     def encode(self, words: list[bytes]) -> pa.ListArray:
         """The token ids of each word."""
-        found: list = [None] * len(words)
-        rest = []
-        for i, word in enumerate(words):
-            token = self.ranks.get(word)
-            if token is not None:
-                found[i] = [token]
-            elif len(word) > LONG_WORD:
-                found[i] = self._merge_long(word)
-            else:
-                rest.append(i)
-        rest.sort(key=lambda i: len(words[i]))
-        while rest:
-            n = max(1, MERGED_BYTES // len(words[rest[-1]]))
+        tokens = np.array([self.ranks.get(w, -1) for w in words], np.int64)
+        sizes = np.array([len(w) for w in words], np.int64)
+        whole, rest = np.flatnonzero(tokens >= 0), np.flatnonzero((tokens < 0) & (sizes <= LONG_WORD))
+        found = [(whole, tokens[whole], np.ones(len(whole), np.int64))]
+        for i in np.flatnonzero((tokens < 0) & (sizes > LONG_WORD)).tolist():
+            ids = np.array(self._merge_long(words[i]), np.int64)
+            found.append((np.array([i]), ids, np.array([len(ids)])))
+        rest = rest[np.argsort(sizes[rest])]
+        while len(rest):
+            n = max(1, MERGED_BYTES // int(sizes[rest[-1]]))
             part, rest = rest[-n:], rest[:-n]
-            ids, counts = self._merge_many([words[i] for i in part])
-            ids, ends = ids.tolist(), np.cumsum(counts).tolist()
-            for i, start, end in zip(part, [0, *ends], ends):
-                found[i] = ids[start:end]
-        return pa.array(found, pa.list_(pa.int32()))
+            found.append((part, *self._merge_many([words[i] for i in part.tolist()])))
+        numbers, ids, counts = map(np.concatenate, zip(*found))
+        order, starts = np.argsort(numbers), np.cumsum(counts) - counts
+        ids = ta.gather(ids, starts[order], counts[order]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[order])), pa.int32()), pa.array(ids))
 
 
 def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -173,7 +171,9 @@ def _listed(merges: Merges) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 starts = wordcodes.piece_starts(points, bounds)
                 ends = np.append(starts[1:], len(points)).astype(np.int64)
                 found, example, word = ta.distinct(ta.span_hashes(points, starts, ends).view(np.int64))
-                new = ~np.isin(found, known)
+                new = np.ones(len(found), bool)
+                if len(known):
+                    new = known[np.minimum(np.searchsorted(known, found), len(known) - 1)] != found
                 if len(known) and len(known) + new.sum() > KEPT_WORDS:
                     known, at, new = known[:0], at[:0], np.ones(len(found), bool)
                     yield rows(tokens=pa.nulls(1, pa.list_(pa.int32())))
@@ -206,9 +206,9 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if kind[a] == 2:
                 counts, ids, pieces = counts[:0], ids[:0], pieces[:0]
             elif kind[a] == 0:
-                more = tokens.slice(a, b - a).to_pylist()
-                counts = np.concatenate((counts, [len(t) for t in more]))
-                ids = np.concatenate((ids, np.array([",".join(map(str, t)) for t in more], object)))
+                more = tokens.slice(a, b - a)
+                counts = np.concatenate((counts, pc.list_value_length(more).to_numpy()))
+                ids = np.concatenate((ids, pc.binary_join(more.cast(pa.list_(pa.string())), ",").to_numpy(zero_copy_only=False)))
                 pieces = np.concatenate((pieces, np.array([*decoded.slice(a, b - a).to_pylist(), b""], object)[:-1]))
             else:
                 found = []
